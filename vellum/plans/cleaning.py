@@ -24,7 +24,7 @@ FROM employees
 TITLE_CASED_CITIES_SQL = r"""
 SELECT id,
        array_to_string(list_transform(string_split(lower(city), ' '),
-                       w -> upper(left(w, 1)) || substr(w, 2)), ' ') AS city
+                       lambda w: upper(left(w, 1)) || substr(w, 2)), ' ') AS city
 FROM addresses
 """
 

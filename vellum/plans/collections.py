@@ -229,7 +229,7 @@ PAYCHECK_TYPES = {"id": "bigint", "employee_id": "bigint", "amount": "decimal(10
 
 
 def parse_messages(messages: DataFrame, fields: dict[str, str],
-                   spark_types: dict[str, str]) -> tuple[DataFrame, DataFrame]:
+                   spark_types: dict[str, str], keep_body: bool = False) -> tuple[DataFrame, DataFrame]:
     """Typed rows of good messages and the quarantined rest with a reason.
 
     A body is good when it is one JSON object with an integer ``id`` and
@@ -273,7 +273,8 @@ def parse_messages(messages: DataFrame, fields: dict[str, str],
         reason = F.when(cond, why) if reason is None else reason.when(cond, why)
     df = df.withColumn("_reason", reason)
     good = df.where(F.col("_reason").isNull()).select(
-        "delivery_id", "job_id", *[values[n].alias(n) for n in fields])
+        "delivery_id", "job_id", *[values[n].alias(n) for n in fields],
+        *(["body"] if keep_body else []))
     bad = df.where(F.col("_reason").isNotNull()).select(
         "delivery_id", "job_id", "body", F.col("_reason").alias("reason"))
     return good, bad
