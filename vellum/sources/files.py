@@ -46,7 +46,9 @@ def _walk(root: str):
                     if info.type == pafs.FileType.File:
                         paths.append(info.path[len(base):])
                         sizes.append(info.size)
-            yield pd.DataFrame({"filePath": paths, "fileSize": sizes})
+            if paths:
+                yield pd.DataFrame({"filePath": pd.Series(paths, dtype="object"),
+                                    "fileSize": pd.Series(sizes, dtype="int64")})
     return run
 
 
