@@ -10,14 +10,20 @@ from pyspark.sql import SparkSession
 
 def build_session(app_name: str = "vellum", master: str | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
-    """A session with adaptive execution on and the web UI off."""
+    """A session with adaptive execution on, the web UI off and RocksDB stream state.
+
+    The state store provider only applies to streams started for the first
+    time; a checkpoint keeps the provider it was created with.
+    """
     builder = (SparkSession.builder.appName(app_name)
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
-               .config("spark.sql.session.timeZone", "UTC"))
+               .config("spark.sql.session.timeZone", "UTC")
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"))
     if master:
         builder = builder.master(master)
     if shuffle_partitions:

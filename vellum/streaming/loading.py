@@ -1,9 +1,13 @@
 """Draining the row message queue into Employees and PayChecks tables.
 
-Each micro-batch parses its messages, quarantines bad ones and appends only
-(job, body) pairs not yet loaded, so redeliveries collapse and a re-run
-batch changes nothing. Batch outputs land in ``batch_id=<id>`` folders with
-overwrite, and a commit log records finished batches.
+Redeliveries are removed inside the stream: ``dropDuplicates`` on (job_id,
+SHA-256 of the body) keeps the keys seen so far in the state store, which is
+checkpointed with the stream and spread over the shuffle partitions, so a
+restart neither forgets nor repeats a key and no micro-batch rereads the
+tables already loaded. Each micro-batch then parses its messages,
+quarantines bad ones and writes its rows to ``batch_id=<id>`` folders with
+overwrite; a commit log records finished batches, so a re-run batch changes
+nothing.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ TARGETS = {"Employees": ("employees", EMPLOYEE_FIELDS, EMPLOYEE_TYPES),
 
 
 class QueueLoader:
-    """foreachBatch handler loading parsed messages exactly once."""
+    """foreachBatch handler writing each micro-batch's parsed messages exactly once."""
 
     def __init__(self, spark: SparkSession, target_dir: str, jobs: DataFrame):
         self.spark = spark
@@ -29,7 +33,7 @@ class QueueLoader:
         self.root = target_dir.rstrip("/")
         self.jobs = jobs.select("job_id", "collection", "source_type")
 
-    def _loaded(self, name: str, fields) -> DataFrame | None:
+    def _loaded(self, name: str) -> DataFrame | None:
         done = self.tables.committed()
         if not done:
             return None
@@ -39,24 +43,45 @@ class QueueLoader:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id in self.tables.committed():
             return
-        for collection, (name, fields, types) in TARGETS.items():
-            jobs = self.jobs.where((F.col("collection") == collection)
-                                   & (F.col("source_type") == "relational")).select("job_id")
-            mine = batch.join(jobs, "job_id", "left_semi")
-            good, bad = parse_messages(mine, fields, types, keep_body=True)
-            new = good.dropDuplicates(["job_id", "body"])
-            loaded = self._loaded(name, fields)
-            if loaded is not None:
-                new = new.join(loaded.select("job_id", "body"), ["job_id", "body"], "left_anti")
-            new.drop("delivery_id").write.mode("overwrite").parquet(
-                f"{self.root}/{name}/batch_id={batch_id}")
-            bad.write.mode("overwrite").parquet(f"{self.root}/{name}_quarantine/batch_id={batch_id}")
-        self.tables.commit(batch_id)
+        # Both targets read the batch; keep it instead of replaying the source.
+        batch = batch.persist()
+        try:
+            for collection, (name, fields, types) in TARGETS.items():
+                jobs = self.jobs.where((F.col("collection") == collection)
+                                       & (F.col("source_type") == "relational")).select("job_id")
+                good, bad = parse_messages(batch.join(jobs, "job_id", "left_semi"), fields, types)
+                good.drop("delivery_id").write.mode("overwrite").parquet(
+                    f"{self.root}/{name}/batch_id={batch_id}")
+                bad.write.mode("overwrite").parquet(
+                    f"{self.root}/{name}_quarantine/batch_id={batch_id}")
+            self.tables.commit(batch_id)
+        finally:
+            batch.unpersist()
 
     def table(self, collection: str) -> DataFrame:
         name, fields, _ = TARGETS[collection]
-        loaded = self._loaded(name, fields)
-        return loaded.drop("body", "batch_id").select("job_id", *fields)
+        loaded = self._loaded(name)
+        if loaded is None:
+            raise ValueError(f"nothing has been loaded into {collection} yet")
+        return loaded.select("job_id", *fields)
+
+    def quarantine(self, collection: str) -> DataFrame | None:
+        name, _, _ = TARGETS[collection]
+        done = self.tables.committed()
+        if not done:
+            return None
+        return self.spark.read.parquet(
+            *[f"{self.root}/{name}_quarantine/batch_id={b}" for b in done])
+
+
+def distinct_deliveries(stream: DataFrame) -> DataFrame:
+    """The first delivery of every (job_id, body); later redeliveries are dropped.
+
+    The key holds a fixed-size digest of the body, so the state store stays
+    small however large the messages are.
+    """
+    return (stream.withColumn("_body_key", F.sha2(F.col("body"), 256))
+            .dropDuplicates(["job_id", "_body_key"]).drop("_body_key"))
 
 
 def load_queue(spark: SparkSession, messages_dir: str, schema: StructType, jobs: DataFrame,
@@ -65,7 +90,7 @@ def load_queue(spark: SparkSession, messages_dir: str, schema: StructType, jobs:
     loader = QueueLoader(spark, target_dir, jobs)
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
               .parquet(messages_dir))
-    query = (stream.writeStream.foreachBatch(loader)
+    query = (distinct_deliveries(stream).writeStream.foreachBatch(loader)
              .option("checkpointLocation", f"{target_dir}/_checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
