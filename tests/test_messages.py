@@ -35,3 +35,13 @@ def test_good_rows_are_typed_and_bad_rows_quarantined(spark):
                         "json-null": (3, None, None), "extra-field": (9, None, None)}
     got_bad = {r["delivery_id"]: r["reason"] for r in bad.collect()}
     assert got_bad == {d: why for d, _, why in BODIES if why is not None}
+
+
+def test_round_trip_is_exact_with_awkward_rows(spark):
+    # Made-up rows: quotes, backslashes, unicode, control characters, nulls and repeats.
+    rows = [(1, 'O"Brien\\', "2020-01-31"), (2, None, None), (3, "Zoë\t\n", "1999-12-31"),
+            (3, "Zoë\t\n", "1999-12-31"), (4, "", "2024-02-29")]
+    df = spark.createDataFrame(rows, "id long, name string, day string").selectExpr(
+        "id", "name", "to_date(day) AS day")
+    report = collections.message_round_trip(df, FIELDS, TYPES).first().asDict()
+    assert report == {"rows": 5, "parsed": 5, "quarantined": 0, "missing": 0, "extra": 0}

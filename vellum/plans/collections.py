@@ -9,8 +9,9 @@ from pyspark.sql.types import (ArrayType, BinaryType, BooleanType, DataType, Dat
                                DecimalType, DoubleType, FloatType, IntegerType, LongType,
                                ShortType, StringType, StructType, TimestampType)
 
-from vellum.operators.extract import parse_attributes
+from vellum.operators.extract import parse_attributes, to_messages
 from vellum.operators.nested import flatten, unnest
+from vellum.plans.quality import with_one_row
 from vellum.session import run_dir
 from vellum.sources.tables import read_table
 
@@ -305,3 +306,39 @@ def parse_paycheck_messages(spark: SparkSession, base: str) -> DataFrame:
     """Queued PayChecks messages as typed rows; bad ones quarantined with a reason."""
     return _parse_and_quarantine(spark, base, "PayChecks", PAYCHECK_FIELDS, PAYCHECK_TYPES,
                                  "parse_paycheck_messages")
+
+
+def message_round_trip(rows: DataFrame, fields: dict[str, str], spark_types: dict[str, str],
+                       job_id: str = "round-trip") -> DataFrame:
+    """Rows turned into JSON row messages and parsed back, compared with the input.
+
+    The comparison is a multiset difference in one aggregate: input rows
+    count +1 and parsed rows -1 per distinct row, so repeated rows and nulls
+    are compared exactly and partial sums combine before the shuffle. One
+    row: rows, parsed, quarantined, missing (input rows not returned) and
+    extra (returned rows not in the input).
+    """
+    names = list(fields)
+    msgs = rows.select(F.lit(job_id).alias("job_id"),
+                       F.monotonically_increasing_id().cast("string").alias("delivery_id"),
+                       to_messages([F.col(n) for n in names]).alias("body"))
+    good, bad = parse_messages(msgs, fields, spark_types)
+    source = rows.select(*[F.col(n).cast(good.schema[n].dataType) for n in names])
+    tagged = (source.select(*names, F.lit(1).alias("_in"), F.lit(0).alias("_out"))
+              .unionByName(good.select(*names, F.lit(0).alias("_in"), F.lit(1).alias("_out"))))
+    per_row = tagged.groupBy(*names).agg(F.sum("_in").alias("_in"), F.sum("_out").alias("_out"))
+    report = per_row.agg(
+        F.coalesce(F.sum("_in"), F.lit(0)).alias("rows"),
+        F.coalesce(F.sum("_out"), F.lit(0)).alias("parsed"),
+        F.coalesce(F.sum(F.greatest(F.col("_in") - F.col("_out"), F.lit(0))), F.lit(0))
+        .alias("missing"),
+        F.coalesce(F.sum(F.greatest(F.col("_out") - F.col("_in"), F.lit(0))), F.lit(0))
+        .alias("extra"))
+    return with_one_row(report, bad.agg(F.count(F.lit(1)).alias("quarantined"))).select(
+        "rows", "parsed", "quarantined", "missing", "extra")
+
+
+def employee_message_round_trip(spark: SparkSession, base: str) -> DataFrame:
+    """Every employee row published as a row message and parsed back, checked for equality."""
+    return message_round_trip(read_table(spark, base, "employees"), EMPLOYEE_FIELDS,
+                              EMPLOYEE_TYPES)
