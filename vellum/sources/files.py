@@ -28,7 +28,10 @@ FETCH_SCHEMA = "fileId string, content binary, fileSize long"
 FETCH_BATCH_FILES = 16
 
 
-def _filesystem(root: str) -> tuple[pafs.FileSystem, str]:
+def filesystem_for(root: str) -> tuple[pafs.FileSystem, str]:
+    """Arrow file system and path for a URI, a ``file:`` URI or a local path."""
+    if root.startswith("file:") and not root.startswith("file://"):
+        root = "/" + root[len("file:"):].lstrip("/")
     filesystem, path = pafs.FileSystem.from_uri(root) if "://" in root else (
         pafs.LocalFileSystem(), root)
     return filesystem, path.rstrip("/")
@@ -36,7 +39,7 @@ def _filesystem(root: str) -> tuple[pafs.FileSystem, str]:
 
 def _walk(root: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        filesystem, base = _filesystem(root)
+        filesystem, base = filesystem_for(root)
         for batch in batches:
             paths, sizes = [], []
             for folder in batch["folder"]:
@@ -59,7 +62,7 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     never read. ``filePath`` is the path below the root with a leading ``/``
     and doubles as ``fileId``.
     """
-    filesystem, base = _filesystem(root)
+    filesystem, base = filesystem_for(root)
     top = filesystem.get_file_info(pafs.FileSelector(base, recursive=False))
     files = [(i.path[len(base):], i.size) for i in top if i.type == pafs.FileType.File]
     folders = [i.path for i in top if i.type == pafs.FileType.Directory]
@@ -75,7 +78,7 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
 
 def _fetch(root: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        filesystem, base = _filesystem(root)
+        filesystem, base = filesystem_for(root)
         ids, contents, sizes = [], [], []
         for batch in batches:
             for file_id in batch["fileId"]:
