@@ -178,8 +178,9 @@ def _json_type(value: Column, raw: Column) -> Column:
 
 def last_raw_value(raw: Column, key: Column) -> Column:
     """Source text of the last value of ``key`` in a body parsed as a string map."""
-    return F.element_at(F.transform(F.filter(F.map_entries(raw), lambda e: e["key"] == key),
-                                    lambda e: e["value"]), -1)
+    values = F.transform(F.filter(F.map_entries(raw), lambda e: e["key"] == key),
+                         lambda e: e["value"])
+    return F.try_element_at(values, F.lit(-1))
 
 
 def _with_duplicate_keys(spark: SparkSession):
@@ -229,9 +230,9 @@ PAYCHECK_FIELDS = {"id": "integer", "employee_id": "integer", "payment_date": "d
 PAYCHECK_TYPES = {"id": "bigint", "employee_id": "bigint", "amount": "decimal(10,0)"}
 
 
-def parse_messages(messages: DataFrame, fields: dict[str, str],
-                   spark_types: dict[str, str]) -> tuple[DataFrame, DataFrame]:
-    """Typed rows of good messages and the quarantined rest with a reason.
+def checked_messages(messages: DataFrame, fields: dict[str, str],
+                     spark_types: dict[str, str]) -> DataFrame:
+    """Every message with its typed fields and ``reason`` (null for a good message).
 
     A body is good when it is one JSON object with an integer ``id`` and
     every present field has its declared JSON type; dates must be valid
@@ -272,11 +273,22 @@ def parse_messages(messages: DataFrame, fields: dict[str, str],
     reason = None
     for cond, why in checks:
         reason = F.when(cond, why) if reason is None else reason.when(cond, why)
-    df = df.withColumn("_reason", reason)
-    good = df.where(F.col("_reason").isNull()).select(
-        "delivery_id", "job_id", *[values[n].alias(n) for n in fields])
-    bad = df.where(F.col("_reason").isNotNull()).select(
-        "delivery_id", "job_id", "body", F.col("_reason").alias("reason"))
+    return df.select("delivery_id", "job_id", "body", reason.alias("reason"),
+                     *[values[n].alias(n) for n in fields])
+
+
+def parse_messages(messages: DataFrame, fields: dict[str, str],
+                   spark_types: dict[str, str]) -> tuple[DataFrame, DataFrame]:
+    """Typed rows of good messages and the quarantined rest with a reason.
+
+    Both are filters of ``checked_messages``; a job that needs both should
+    write that frame once (see ``parse_and_quarantine``) rather than run the
+    parse twice.
+    """
+    checked = checked_messages(messages, fields, spark_types)
+    good = checked.where(F.col("reason").isNull()).select("delivery_id", "job_id", *fields)
+    bad = checked.where(F.col("reason").isNotNull()).select("delivery_id", "job_id", "body",
+                                                             "reason")
     return good, bad
 
 
@@ -287,13 +299,29 @@ def _messages_of(spark: SparkSession, base: str, collection: str) -> DataFrame:
     return read_table(spark, base, "queue_messages").join(jobs, "job_id", "left_semi")
 
 
+def parse_and_quarantine(messages: DataFrame, fields: dict[str, str],
+                         spark_types: dict[str, str], out_dir: str) -> DataFrame:
+    """Parse once, writing ``outcome=parsed`` and ``outcome=quarantine`` in one pass.
+
+    Parsed rows keep their typed fields, quarantined rows their body and
+    reason. Returns the parsed rows read back.
+    """
+    checked = checked_messages(messages, fields, spark_types)
+    good = F.col("reason").isNull()
+    staged = checked.select(
+        "delivery_id", "job_id",
+        *[F.when(good, F.col(n)).alias(n) for n in fields],
+        F.when(~good, F.col("body")).alias("body"), "reason",
+        F.when(good, "parsed").otherwise("quarantine").alias("outcome"))
+    staged.write.mode("errorifexists").partitionBy("outcome").parquet(out_dir)
+    return (messages.sparkSession.read.parquet(f"{out_dir}/outcome=parsed")
+            .select("delivery_id", "job_id", *fields))
+
+
 def _parse_and_quarantine(spark: SparkSession, base: str, collection: str, fields, types,
                           name: str) -> DataFrame:
-    good, bad = parse_messages(_messages_of(spark, base, collection), fields, types)
-    out = run_dir(spark, name)
-    bad.write.mode("errorifexists").parquet(f"{out}/quarantine")
-    good.write.mode("errorifexists").parquet(f"{out}/parsed")
-    return spark.read.parquet(f"{out}/parsed")
+    return parse_and_quarantine(_messages_of(spark, base, collection), fields, types,
+                                run_dir(spark, name))
 
 
 def parse_employee_messages(spark: SparkSession, base: str) -> DataFrame:
