@@ -164,7 +164,7 @@ def document_extraction(spark: SparkSession, base: str, source_type: str,
 
     job_ids = [r["job_id"] for r in jobs.select("job_id").collect()]
     publish_messages(spark, chunk_messages(written), f"{out_dir}/messages", job_ids)
-    _write_task_status(written, spark.read.parquet(f"{out_dir}/failures"), planned,
+    _write_task_status(written, spark.read.parquet(f"{out_dir}/failures"), texts,
                        f"{out_dir}/tasks", f"{out_dir}/jobs", jobs)
     return written.select(*CHUNK_COLUMNS)
 
@@ -175,11 +175,15 @@ def chunk_messages(chunks: DataFrame) -> DataFrame:
                          .alias("message"))
 
 
-def _write_task_status(chunks: DataFrame, failures: DataFrame, planned: DataFrame,
+def _write_task_status(chunks: DataFrame, failures: DataFrame, files: DataFrame,
                        task_path: str, job_path: str, jobs: DataFrame) -> None:
-    """Per task: files, chunks and failures; per job: state from its tasks."""
+    """Per task: files, chunks and failures; per job: state from its tasks.
+
+    ``files`` holds one row per planned file (the staged texts), so the
+    plan is not computed again.
+    """
     now = F.current_timestamp()
-    tasks = planned.groupBy("job_id", "batch").agg(F.count(F.lit(1)).alias("files"))
+    tasks = files.groupBy("job_id", "batch").agg(F.count(F.lit(1)).alias("files"))
     made = chunks.groupBy("job_id", "batch").agg(F.count(F.lit(1)).alias("objects_extracted"))
     bad = failures.groupBy("job_id", "batch").agg(F.count(F.lit(1)).alias("failed_files"))
     status = (tasks.join(made, ["job_id", "batch"], "left").join(bad, ["job_id", "batch"], "left")
@@ -188,7 +192,7 @@ def _write_task_status(chunks: DataFrame, failures: DataFrame, planned: DataFram
                       F.coalesce("failed_files", F.lit(0)).alias("failed_files"),
                       now.alias("time_started"), now.alias("time_completed")))
     status.write.mode("errorifexists").parquet(task_path)
-    per_job = status.groupBy("job_id").agg(F.sum("objects_extracted").alias("objects_extracted"),
+    per_job = files.sparkSession.read.parquet(task_path).groupBy("job_id").agg(F.sum("objects_extracted").alias("objects_extracted"),
                                            F.sum("failed_files").alias("failed_files"),
                                            F.count(F.lit(1)).alias("tasks"))
     (jobs.select("job_id").join(per_job, "job_id", "left")
