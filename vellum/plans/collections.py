@@ -23,6 +23,32 @@ WHERE pc IS NOT NULL
 """
 
 
+# Employees with their linked addresses, phone numbers and pay checks as lists.
+NESTED_EMPLOYEES_SQL = """
+WITH emp AS (SELECT DISTINCT ON (id) id, first_name, last_name FROM employees),
+addr AS (
+  SELECT l.employee_id AS id,
+         list(struct_pack(street := a.street, city := a.city, region := a.region,
+                          postal_code := a.postal_code, country := a.country)
+              ORDER BY a.id) AS addresses
+  FROM (SELECT DISTINCT employee_id, address_id FROM employee_addresses) l
+  JOIN addresses a ON a.id = l.address_id
+  GROUP BY l.employee_id),
+ph AS (
+  SELECT employee_id AS id, list_sort(list(DISTINCT number)) AS phone_numbers
+  FROM phone_numbers WHERE number IS NOT NULL GROUP BY employee_id),
+pay AS (
+  SELECT employee_id AS id,
+         list(struct_pack(payment_date := payment_date, amount := amount)
+              ORDER BY payment_date NULLS LAST, pid, amount) AS pay_checks
+  FROM (SELECT DISTINCT id AS pid, employee_id, payment_date, amount FROM paychecks) p
+  GROUP BY employee_id)
+SELECT e.id, e.first_name, e.last_name, addr.addresses, ph.phone_numbers, pay.pay_checks
+FROM emp e LEFT JOIN addr ON addr.id = e.id LEFT JOIN ph ON ph.id = e.id
+LEFT JOIN pay ON pay.id = e.id
+"""
+
+
 def nest_employees(employees: DataFrame, addresses: DataFrame, links: DataFrame,
                    phones: DataFrame, paychecks: DataFrame) -> DataFrame:
     """Employees with their addresses, phone numbers and pay checks as lists.

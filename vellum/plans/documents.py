@@ -29,6 +29,32 @@ CHUNK_MESSAGE_KEYS = ["fileName", "filePath", "fileType", "fileSize", "fileConte
                       "chunkNumber"]
 
 
+_DOCUMENT_EXTENSIONS_SQL = ("('doc', 'docx', 'xls', 'xlsx', 'ppt', 'pptx', 'odt', 'ods', 'odp', "
+                            "'txt', 'rtf', 'pdf')")
+
+# Box document files with their extension, Box-style path and size.
+BOX_MANIFEST_SQL = f"""
+SELECT job_id, file_id AS fileId, file_name AS fileName,
+       CASE WHEN path_names IS NULL OR len(path_names) = 0 THEN parent_name
+            ELSE '/' || list_aggr(path_names, 'string_agg', '/') END AS filePath,
+       extension AS fileType, CAST(file_size AS BIGINT) AS fileSize, extension AS fileExtension,
+       CAST(NULL AS VARCHAR) AS fileDownloadLink
+FROM (SELECT *, coalesce(extension, regexp_extract(file_name, '[^.]*$')) AS ext
+      FROM file_entries WHERE provider = 'box' AND item_type = 'file') t
+WHERE ext IN {_DOCUMENT_EXTENSIONS_SQL} AND NOT contains(file_name, 'managed_users')
+"""
+
+# Dropbox document files with their extension, display path and size.
+DROPBOX_MANIFEST_SQL = f"""
+SELECT job_id, file_id AS fileId, file_name AS fileName, path_display AS filePath,
+       upper(ext) AS fileType, CAST(file_size AS BIGINT) AS fileSize, ext AS fileExtension,
+       CAST(NULL AS VARCHAR) AS fileDownloadLink
+FROM (SELECT *, regexp_extract(file_name, '[^.]*$') AS ext
+      FROM file_entries WHERE provider = 'dropbox' AND item_type = 'file') t
+WHERE ext IN {_DOCUMENT_EXTENSIONS_SQL}
+"""
+
+
 def folder_paths(spark: SparkSession, base: str) -> DataFrame:
     return resolve_paths(read_table(spark, base, "folders"))
 
