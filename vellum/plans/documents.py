@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vellum.operators import documents as docs
-from vellum.operators.files import (assign_batches, box_manifest, drive_manifest,
-                                    dropbox_manifest)
+from vellum.operators.files import (DOCUMENT_MIME_TYPES, assign_batches, box_manifest,
+                                    drive_manifest, dropbox_manifest)
 from vellum.operators.folders import files_below, resolve_paths
 from vellum.session import run_dir
 from vellum.sinks.messages import publish_messages, read_messages
@@ -32,8 +32,38 @@ CHUNK_MESSAGE_KEYS = ["fileName", "filePath", "fileType", "fileSize", "fileConte
 _DOCUMENT_EXTENSIONS_SQL = ("('doc', 'docx', 'xls', 'xlsx', 'ppt', 'pptx', 'odt', 'ods', 'odp', "
                             "'txt', 'rtf', 'pdf')")
 
+# Folder paths: walk first parents upward, stopping before a folder already walked.
+_FOLDER_WALK_SQL = """
+WITH RECURSIVE links AS (SELECT id, name, parents[1] AS parent FROM folders),
+walk(folder_id, cur, chain, names) AS (
+  SELECT id, parent, [id], [name] FROM links
+  UNION ALL
+  SELECT w.folder_id, l.parent, list_append(w.chain, l.id), list_append(w.names, l.name)
+  FROM walk w JOIN links l ON l.id = w.cur
+  WHERE NOT list_contains(w.chain, l.id)),
+paths AS (
+  SELECT folder_id, 'My Drive/' || array_to_string(list_reverse(names), '/') AS path,
+         CAST(len(chain) AS INTEGER) AS depth
+  FROM (SELECT *, row_number() OVER (PARTITION BY folder_id ORDER BY len(chain) DESC) AS rn
+        FROM walk) t
+  WHERE rn = 1)
+"""
+
+FOLDER_PATHS_SQL = _FOLDER_WALK_SQL + "SELECT folder_id, path, depth FROM paths"
+
+# Owned, downloadable Drive documents by MIME type, with their folder path.
+_DRIVE_SELECT = """
+SELECT f.job_id, f.file_id AS fileId, f.file_name AS fileName,
+       coalesce(p.path, 'My Drive') AS filePath, f.mime_type AS fileType,
+       coalesce(CAST(f.file_size AS BIGINT), 0) AS fileSize, f.extension AS fileExtension,
+       f.download_link AS fileDownloadLink
+FROM file_entries f LEFT JOIN paths p ON p.folder_id = f.parent_ids[1]
+WHERE f.provider = 'drive' AND f.owned_by_me AND f.download_link IS NOT NULL
+  AND f.mime_type IN (""" + ", ".join(f"'{m}'" for m in DOCUMENT_MIME_TYPES) + ")\n"
+DRIVE_MANIFEST_SQL = _FOLDER_WALK_SQL + _DRIVE_SELECT
+
 # Box document files with their extension, Box-style path and size.
-BOX_MANIFEST_SQL = f"""
+_BOX_SELECT = f"""
 SELECT job_id, file_id AS fileId, file_name AS fileName,
        CASE WHEN path_names IS NULL OR len(path_names) = 0 THEN parent_name
             ELSE '/' || list_aggr(path_names, 'string_agg', '/') END AS filePath,
@@ -43,9 +73,10 @@ FROM (SELECT *, coalesce(extension, regexp_extract(file_name, '[^.]*$')) AS ext
       FROM file_entries WHERE provider = 'box' AND item_type = 'file') t
 WHERE ext IN {_DOCUMENT_EXTENSIONS_SQL} AND NOT contains(file_name, 'managed_users')
 """
+BOX_MANIFEST_SQL = _BOX_SELECT
 
 # Dropbox document files with their extension, display path and size.
-DROPBOX_MANIFEST_SQL = f"""
+_DROPBOX_SELECT = f"""
 SELECT job_id, file_id AS fileId, file_name AS fileName, path_display AS filePath,
        upper(ext) AS fileType, CAST(file_size AS BIGINT) AS fileSize, ext AS fileExtension,
        CAST(NULL AS VARCHAR) AS fileDownloadLink
@@ -53,6 +84,25 @@ FROM (SELECT *, regexp_extract(file_name, '[^.]*$') AS ext
       FROM file_entries WHERE provider = 'dropbox' AND item_type = 'file') t
 WHERE ext IN {_DOCUMENT_EXTENSIONS_SQL}
 """
+DROPBOX_MANIFEST_SQL = _DROPBOX_SELECT
+
+# All three manifests numbered per job in fileId order and cut into tasks of ten.
+FILE_BATCHES_SQL = _FOLDER_WALK_SQL.rstrip() + f""",
+manifest AS ({_BOX_SELECT} UNION ALL {_DROPBOX_SELECT} UNION ALL {_DRIVE_SELECT}),
+numbered AS (
+  SELECT job_id, fileId, row_number() OVER (PARTITION BY job_id ORDER BY fileId) AS position,
+         count(*) OVER (PARTITION BY job_id) AS job_files
+  FROM manifest),
+cut AS (
+  SELECT *, CAST((position - 1) // 10 + 1 AS INTEGER) AS batch,
+         CAST(ceil(job_files / 10.0) AS INTEGER) AS job_batches
+  FROM numbered)
+SELECT job_id, fileId, position, batch,
+       CAST(CASE WHEN batch < job_batches THEN 10 ELSE job_files - 10 * (job_batches - 1) END
+            AS INTEGER) AS batch_files,
+       job_files, job_batches
+FROM cut
+"""
 
 
 def folder_paths(spark: SparkSession, base: str) -> DataFrame:
