@@ -62,6 +62,19 @@ WHERE f.provider = 'drive' AND f.owned_by_me AND f.download_link IS NOT NULL
   AND f.mime_type IN (""" + ", ".join(f"'{m}'" for m in DOCUMENT_MIME_TYPES) + ")\n"
 DRIVE_MANIFEST_SQL = _FOLDER_WALK_SQL + _DRIVE_SELECT
 
+# Drive files below the first top-level folder (in id order), with their distance.
+FOLDER_CRAWL_SQL = _FOLDER_WALK_SQL.rstrip() + """,
+root AS (SELECT min(folder_id) AS r FROM paths WHERE depth = 1),
+chains AS (
+  SELECT folder_id, chain FROM (
+    SELECT *, row_number() OVER (PARTITION BY folder_id ORDER BY len(chain) DESC) AS rn
+    FROM walk) t
+  WHERE rn = 1)
+SELECT f.file_id, CAST(list_position(c.chain, root.r) AS INTEGER) AS depth
+FROM file_entries f JOIN chains c ON c.folder_id = f.parent_ids[1] CROSS JOIN root
+WHERE f.provider = 'drive' AND list_contains(c.chain, root.r)
+"""
+
 # Box document files with their extension, Box-style path and size.
 _BOX_SELECT = f"""
 SELECT job_id, file_id AS fileId, file_name AS fileName,
