@@ -49,6 +49,15 @@ LEFT JOIN pay ON pay.id = e.id
 """
 
 
+# The test spec id, addresses(city, country), pay_checks(amount) flattened with "_".
+FLATTENED_EMPLOYEES_SQL = """
+SELECT id, list_transform(addresses, lambda a: a.city) AS addresses_city,
+       list_transform(addresses, lambda a: a.country) AS addresses_country,
+       list_transform(pay_checks, lambda p: p.amount) AS pay_checks_amount
+FROM employee_records
+"""
+
+
 def nest_employees(employees: DataFrame, addresses: DataFrame, links: DataFrame,
                    phones: DataFrame, paychecks: DataFrame) -> DataFrame:
     """Employees with their addresses, phone numbers and pay checks as lists.

@@ -117,6 +117,17 @@ SELECT job_id, fileId, position, batch,
 FROM cut
 """
 
+# Per document job: manifest files, ten-file tasks, planned tasks and initial state.
+JOB_PLAN_SQL = _FOLDER_WALK_SQL.rstrip() + f""",
+manifest AS ({_BOX_SELECT} UNION ALL {_DROPBOX_SELECT} UNION ALL {_DRIVE_SELECT}),
+counts AS (SELECT job_id, count(*) AS files FROM manifest GROUP BY job_id)
+SELECT j.job_id, j.source_type, coalesce(c.files, 0) AS files,
+       CAST(ceil(coalesce(c.files, 0) / 10.0) AS INTEGER) AS tasks, j.tasks_count AS planned,
+       CASE WHEN coalesce(c.files, 0) = 0 THEN 'succeeded' ELSE 'waiting' END AS state
+FROM extraction_jobs j LEFT JOIN counts c ON c.job_id = j.job_id
+WHERE j.source_type IN ('box', 'dropbox', 'googledrive')
+"""
+
 
 def folder_paths(spark: SparkSession, base: str) -> DataFrame:
     return resolve_paths(read_table(spark, base, "folders"))
