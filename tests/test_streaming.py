@@ -47,6 +47,13 @@ def _made_up_updates():
             if t % 7 == 0:
                 rows.append((f"t{t}", job, start, None, t * 10, 10, 0, None, 0,
                              start + dt.timedelta(minutes=3)))
+    # A late start reopens the task that holds the small job's latest completion,
+    # and a task moves to another job by its newest message.
+    t37 = T0 + dt.timedelta(seconds=37)
+    rows.append(("t37", "small", t37, None, 370, 10, 0, None, 0, T0 + dt.timedelta(minutes=10)))
+    t35 = T0 + dt.timedelta(seconds=35)
+    rows.append(("t35", "failing", t35, None, 350, 10, 2, "Moved", 0,
+                 T0 + dt.timedelta(minutes=11)))
     return sorted(rows, key=lambda r: r[-1])
 
 

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from vellum.plans.collections import (EMPLOYEE_FIELDS, EMPLOYEE_TYPES, PAYCHECK_FIELDS,
                                       PAYCHECK_TYPES, parse_messages)
-from vellum.streaming.status import VersionedTables
+from vellum.streaming.batches import VersionedTables
 
 TARGETS = {"Employees": ("employees", EMPLOYEE_FIELDS, EMPLOYEE_TYPES),
            "PayChecks": ("paychecks", PAYCHECK_FIELDS, PAYCHECK_TYPES)}

@@ -1,97 +1,263 @@
 """Task status tracking as a Structured Streaming job.
 
-Status messages are read as a stream; every micro-batch is merged into a
-versioned task table (latest message per task) and a job status table. A
-batch writes version ``v=<batch id>`` of both tables and then appends its id
-to a commit log, so a re-run batch is skipped and a restart from the
-checkpoint never counts a task twice. Only jobs touched by a batch are
-rolled up again, and the roll-up is a partial aggregate, so one very large
-job does not serialize the work.
+Status messages are read as a stream and grouped by task with
+``applyInPandasWithState``: the state store (checkpointed with the stream)
+keeps each task's latest message and delivery count, and every micro-batch
+emits only the tasks it changed, with their state before and after. Each
+batch then
+
+- appends the changed tasks to the task table (``tasks/batch_id=<id>``); the
+  current task table is the newest row per task,
+- adds the changes to the per-job aggregates (task counts and object sums),
+  so what a batch costs a job is the number of its tasks that changed, not
+  the size of the job, and
+- recomputes a job's earliest start or latest completion from the job's own
+  tasks only when a change could have moved it the other way.
+
+Outputs are written per batch id with overwrite and recorded in a commit
+log, so a restart from the checkpoint never counts a task twice.
 """
 
 from __future__ import annotations
 
+import sys
+from typing import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
 
-from vellum.plans.status import (TASK_COLUMNS, arrival_order, job_rollup, job_status,
-                                 latest_tasks)
+from vellum.plans.status import TASK_COLUMNS, job_status
+from vellum.streaming.batches import VersionedTables
 
+# The state function travels to Python workers by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-class VersionedTables:
-    """Versioned Parquet tables under one folder with an append-only commit log."""
+# Timestamps pass through the state store as microseconds since the epoch.
+TIME_COLUMNS = ("time_started", "time_completed", "received_at")
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
+# Message fields kept per task, in state order (task_id is the grouping key).
+FIELDS = ["job_id", "time_started", "time_completed", "offset", "limit", "failed_attempts",
+          "last_failure_message", "objects_extracted", "received_at"]
+
+_FIELD_TYPES = {"job_id": "string", "time_started": "long", "time_completed": "long",
+                "offset": "int", "limit": "int", "failed_attempts": "int",
+                "last_failure_message": "string", "objects_extracted": "int",
+                "received_at": "long"}
+
+STATE_SCHEMA = ", ".join(f"`{f}` {_FIELD_TYPES[f]}" for f in FIELDS) + ", messages long"
+
+CHANGE_SCHEMA = ("task_id string, " + STATE_SCHEMA + ", old_exists boolean, old_job_id string, "
+                 "old_complete int, old_failed int, old_objects long, old_started long, "
+                 "old_completed long")
+
+_INTEGERS = {f for f, t in _FIELD_TYPES.items() if t in ("int", "long")}
+
+
+def _value(field: str, v):
+    if v is None or (not isinstance(v, str) and pd.isna(v)):
+        return None
+    return int(v) if field in _INTEGERS else v
+
+
+def _order_key(m: dict) -> tuple:
+    """Python form of ``arrival_order``: later-arriving wins, nulls order first."""
+    def nullable(v):
+        return (0, 0) if v is None else (1, v)
+    return (nullable(m["received_at"]), nullable(m["failed_attempts"]),
+            m["time_completed"] is not None, nullable(m["objects_extracted"]),
+            nullable(m["last_failure_message"]), nullable(m["time_started"]),
+            nullable(m["time_completed"]))
+
+
+def _is_failed(m: dict) -> bool:
+    return m["last_failure_message"] is not None and m["time_completed"] is None
 
-    def committed(self) -> list[int]:
-        try:
-            rows = self.spark.read.parquet(f"{self.root}/_commits").select("batch_id").collect()
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return []
-            raise
-        return sorted(r["batch_id"] for r in rows)
-
-    def commit(self, batch_id: int) -> None:
-        self.spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(
-            f"{self.root}/_commits")
-
-    def path(self, name: str, version: int) -> str:
-        return f"{self.root}/{name}/v={version}"
-
-    def read(self, name: str, version: int | None) -> DataFrame | None:
-        if version is None:
-            return None
-        return self.spark.read.parquet(self.path(name, version))
 
-    def latest_version(self) -> int | None:
-        done = self.committed()
-        return done[-1] if done else None
+def track_task(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """New latest message of one task, with what the task contributed before."""
+    (task_id,) = key
+    old = None
+    count = 0
+    if state.exists:
+        stored = state.get
+        old = {f: _value(f, v) for f, v in zip(FIELDS, stored[:len(FIELDS)])}
+        count = int(stored[len(FIELDS)])
+    best = old
+    for batch in batches:
+        count += len(batch)
+        for record in batch[FIELDS].itertuples(index=False, name=None):
+            message = {f: _value(f, v) for f, v in zip(FIELDS, record)}
+            if best is None or _order_key(message) > _order_key(best):
+                best = message
+    state.update(tuple(best[f] for f in FIELDS) + (count,))
+    row = {"task_id": task_id, **best, "messages": count,
+           "old_exists": old is not None,
+           "old_job_id": old["job_id"] if old else None,
+           "old_complete": int(old is not None and old["time_completed"] is not None),
+           "old_failed": int(old is not None and _is_failed(old)),
+           "old_objects": (old["objects_extracted"] or 0) if old else 0,
+           "old_started": old["time_started"] if old else None,
+           "old_completed": old["time_completed"] if old else None}
+    yield pd.DataFrame({k: pd.Series([v], dtype="object") for k, v in row.items()})
+
+
+def _to_micros(df: DataFrame) -> DataFrame:
+    return df.select("task_id", *[F.unix_micros(c).alias(c) if c in TIME_COLUMNS else F.col(c)
+                                  for c in FIELDS])
+
+
+def _from_micros(df: DataFrame, columns: list[str]) -> DataFrame:
+    return df.select(*[F.timestamp_micros(c).alias(c) if c in TIME_COLUMNS else F.col(c)
+                       for c in columns])
+
+
+AGGREGATE_SCHEMA = ("job_id string, tasks_reported long, tasks_complete long, tasks_failed long, "
+                    "_objects long, _started long, _completed long")
 
 
 class TaskStatusTracker:
-    """foreachBatch handler that upserts task and job status tables."""
+    """foreachBatch handler keeping the task table and the per-job aggregates."""
 
     def __init__(self, spark: SparkSession, state_dir: str, jobs: DataFrame):
+        self.spark = spark
         self.tables = VersionedTables(spark, state_dir)
+        self.root = state_dir.rstrip("/")
         self.jobs = jobs.select("job_id", "tasks_count")
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+    def _task_versions(self, batches: list[int]) -> DataFrame | None:
+        if not batches:
+            return None
+        return self.spark.read.option("basePath", f"{self.root}/tasks").parquet(
+            *[f"{self.root}/tasks/batch_id={b}" for b in batches])
+
+    @staticmethod
+    def _newest(versions: DataFrame) -> DataFrame:
+        cols = TASK_COLUMNS + ["messages"]
+        newest = versions.groupBy("task_id").agg(
+            F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("batch_id")).alias("_t"))
+        return newest.select(*[F.col("_t").getField(c).alias(c) for c in cols])
+
+    def _aggregates(self, version: int | None) -> DataFrame:
+        previous = self.tables.read("jobs", version)
+        return previous if previous is not None else self.spark.createDataFrame(
+            [], AGGREGATE_SCHEMA)
+
+    def __call__(self, changed: DataFrame, batch_id: int) -> None:
         done = self.tables.committed()
         if batch_id in done:
             return
-        previous = max((b for b in done if b < batch_id), default=None)
-        prev_tasks = self.tables.read("tasks", previous)
-        incoming = latest_tasks(batch.select(*TASK_COLUMNS))
-        merged_input = incoming if prev_tasks is None else prev_tasks.unionByName(incoming)
-        order = arrival_order(merged_input)
-        merged = merged_input.groupBy("task_id").agg(
-            F.max_by(F.struct(*[F.col(c) for c in TASK_COLUMNS]), order).alias("_t"),
-            F.sum("messages").alias("messages"))
-        tasks = merged.select(*[F.col("_t").getField(c).alias(c) for c in TASK_COLUMNS],
-                              F.col("messages").cast("long").alias("messages"))
-        tasks.write.mode("overwrite").parquet(self.tables.path("tasks", batch_id))
-        tasks = self.tables.read("tasks", batch_id)
-
-        touched = incoming.select("job_id").distinct()
-        prev_jobs = self.tables.read("jobs", previous)
-        if prev_jobs is None:
-            empty = tasks.limit(0)
-            prev_jobs = job_status(self.jobs, job_rollup(empty))
-        fresh = job_status(self.jobs.join(touched, "job_id", "left_semi"),
-                           job_rollup(tasks.join(touched, "job_id", "left_semi")))
-        jobs = prev_jobs.join(touched, "job_id", "left_anti").unionByName(fresh)
-        jobs.write.mode("overwrite").parquet(self.tables.path("jobs", batch_id))
-        self.tables.commit(batch_id)
+        previous_version = max((b for b in done if b < batch_id), default=None)
+        changed = changed.persist()
+        try:
+            _from_micros(changed, ["task_id"] + FIELDS + ["messages"]).write.mode(
+                "overwrite").parquet(f"{self.root}/tasks/batch_id={batch_id}")
+            previous = self._aggregates(previous_version)
+            deltas = self._deltas(changed, previous).persist()
+            merged = previous.join(deltas, "job_id", "full_outer")
+            zero = F.lit(0).cast("long")
+            merged = merged.select(
+                "job_id",
+                (F.coalesce("tasks_reported", zero) + F.coalesce("_d_reported", zero))
+                .alias("tasks_reported"),
+                (F.coalesce("tasks_complete", zero) + F.coalesce("_d_complete", zero))
+                .alias("tasks_complete"),
+                (F.coalesce("tasks_failed", zero) + F.coalesce("_d_failed", zero))
+                .alias("tasks_failed"),
+                (F.coalesce("_objects", zero) + F.coalesce("_d_objects", zero)).alias("_objects"),
+                F.least("_started", "_n_started").alias("_started"),
+                F.greatest("_completed", "_n_completed").alias("_completed"),
+                F.coalesce("_start_moved", F.lit(False)).alias("_start_moved"),
+                F.coalesce("_end_moved", F.lit(False)).alias("_end_moved"))
+            moved = deltas.where(F.col("_start_moved") | F.col("_end_moved")).select("job_id")
+            if not moved.isEmpty():
+                merged = self._recompute_bounds(merged, moved, done + [batch_id])
+            merged.drop("_start_moved", "_end_moved").write.mode("overwrite").parquet(
+                self.tables.path("jobs", batch_id))
+            deltas.unpersist()
+            self.tables.commit(batch_id)
+        finally:
+            changed.unpersist()
+
+    @staticmethod
+    def _deltas(changed: DataFrame, previous: DataFrame) -> DataFrame:
+        """Per job: what the changed tasks add and take away, and whether a bound may move.
+
+        A changed task contributes its new state to its new job and the
+        negation of its old state to its old job, so a task whose messages
+        name another job moves between the two.
+        """
+        long = "long"
+        same_job = F.col("old_job_id") == F.col("job_id")
+        keeps_start = same_job & (F.col("time_started") <= F.col("old_started"))
+        keeps_end = same_job & (F.col("time_completed") >= F.col("old_completed"))
+        plus = changed.select(
+            "job_id", F.lit(1).cast(long).alias("_reported"),
+            F.col("time_completed").isNotNull().cast(long).alias("_complete"),
+            (F.col("last_failure_message").isNotNull() & F.col("time_completed").isNull())
+            .cast(long).alias("_failed"),
+            F.col("objects_extracted").cast(long).alias("_objects"),
+            F.col("time_started").alias("_started"), F.col("time_completed").alias("_completed"),
+            F.lit(None).cast(long).alias("_old_started"),
+            F.lit(None).cast(long).alias("_old_completed"))
+        minus = changed.where(F.col("old_exists")).select(
+            F.col("old_job_id").alias("job_id"), F.lit(-1).cast(long).alias("_reported"),
+            (-F.col("old_complete")).cast(long).alias("_complete"),
+            (-F.col("old_failed")).cast(long).alias("_failed"),
+            (-F.col("old_objects")).alias("_objects"),
+            F.lit(None).cast(long).alias("_started"), F.lit(None).cast(long).alias("_completed"),
+            # The old value threatens a bound only if the new state does not keep it.
+            F.when(~F.coalesce(keeps_start, F.lit(False)), F.col("old_started"))
+            .alias("_old_started"),
+            F.when(~F.coalesce(keeps_end, F.lit(False)), F.col("old_completed"))
+            .alias("_old_completed"))
+        bounds = previous.select("job_id", F.col("_started").alias("_p_started"),
+                                 F.col("_completed").alias("_p_completed"))
+        c = plus.unionByName(minus).join(bounds, "job_id", "left")
+        return c.groupBy("job_id").agg(
+            F.sum("_reported").alias("_d_reported"), F.sum("_complete").alias("_d_complete"),
+            F.sum("_failed").alias("_d_failed"), F.sum("_objects").alias("_d_objects"),
+            F.min("_started").alias("_n_started"), F.max("_completed").alias("_n_completed"),
+            F.bool_or(F.coalesce(F.col("_old_started") == F.col("_p_started"), F.lit(False)))
+            .alias("_start_moved"),
+            F.bool_or(F.coalesce(F.col("_old_completed") == F.col("_p_completed"), F.lit(False)))
+            .alias("_end_moved"))
+
+    def _recompute_bounds(self, merged: DataFrame, moved: DataFrame,
+                          batches: list[int]) -> DataFrame:
+        """Exact earliest start and latest completion for the jobs in ``moved``."""
+        versions = self._task_versions(batches)
+        # Tasks that ever reported under these jobs; their newest row decides the job.
+        candidates = versions.join(moved, "job_id", "left_semi").select("task_id").distinct()
+        tasks = self._newest(versions.join(candidates, "task_id", "left_semi")).join(
+            moved, "job_id", "left_semi")
+        exact = tasks.groupBy("job_id").agg(
+            F.min(F.unix_micros("time_started")).alias("_x_started"),
+            F.max(F.unix_micros("time_completed")).alias("_x_completed"))
+        joined = merged.join(exact, "job_id", "left")
+        return joined.select(
+            "job_id", "tasks_reported", "tasks_complete", "tasks_failed", "_objects",
+            F.when(F.col("_start_moved"), F.col("_x_started")).otherwise(F.col("_started"))
+            .alias("_started"),
+            F.when(F.col("_end_moved"), F.col("_x_completed")).otherwise(F.col("_completed"))
+            .alias("_completed"),
+            "_start_moved", "_end_moved")
 
     def job_table(self) -> DataFrame:
-        return self.tables.read("jobs", self.tables.latest_version())
+        rollup = self._aggregates(self.tables.latest_version())
+        rollup = rollup.select("job_id", "tasks_reported", "tasks_complete", "tasks_failed",
+                               "_objects", F.timestamp_micros("_started").alias("_started"),
+                               F.timestamp_micros("_completed").alias("_completed"))
+        return job_status(self.jobs, rollup)
 
     def task_table(self) -> DataFrame:
-        return self.tables.read("tasks", self.tables.latest_version())
+        versions = self._task_versions(self.tables.committed())
+        if versions is None:
+            raise ValueError("no status message has been tracked yet")
+        return self._newest(versions)
 
 
 def track_task_status(spark: SparkSession, updates_dir: str, schema: StructType,
@@ -100,7 +266,9 @@ def track_task_status(spark: SparkSession, updates_dir: str, schema: StructType,
     tracker = TaskStatusTracker(spark, state_dir, jobs)
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
               .parquet(updates_dir))
-    query = (stream.writeStream.foreachBatch(tracker)
+    changed = _to_micros(stream).groupBy("task_id").applyInPandasWithState(
+        track_task, CHANGE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+    query = (changed.writeStream.outputMode("update").foreachBatch(tracker)
              .option("checkpointLocation", f"{state_dir}/_checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
