@@ -70,3 +70,19 @@ def test_country_names_follow_the_iso_list(spark, value, expected):
 
 def test_iso_list_has_249_codes(spark):
     assert len(countries.iso_countries(spark)) == 249
+
+
+def test_nationality_lookup_job(spark, tmp_path):
+    from vellum.plans import cleaning
+    # Made-up employees: only the columns the job reads.
+    values = [("Australia", "AU"), ("Brazil", "BR"), ("China", "CN"), ("France", "FR"),
+              ("Germany", "DE"), ("India", "IN"), ("USA", "US"), ("usa", "US"), ("Ukraine", "UA"),
+              ("United States of America", "US"), ("CN", "CN"), ("BRA", "BR"), ("INDIA", "IN"),
+              ("USA ", None), (" India", None), ("the united states of america", None),
+              ("Deutschland", None), ("Atlantis", None), ("", None), (None, None)]
+    rows = [(i, v) for i, (v, _) in enumerate(values)] + [(0, values[0][0])]
+    spark.createDataFrame(rows, "id long, nationality string").write.parquet(
+        str(tmp_path / "employees.parquet"))
+    got = {r["id"]: (r["code"], r["matched"])
+           for r in cleaning.lookup_nationality_codes(spark, str(tmp_path)).collect()}
+    assert got == {i: (code, code is not None) for i, (_, code) in enumerate(values)}
