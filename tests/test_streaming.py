@@ -65,12 +65,13 @@ def test_task_status_stream_equals_the_batch_job(spark, tmp_path):
     tracker = None
     for _ in _land(spark, rows, UPDATE_SCHEMA, landing, 4):
         tracker = track_task_status(spark, landing, spark.read.parquet(landing).schema, jobs,
-                                    state, files_per_batch=1)
+                                    state, files_per_batch=1, compact_every=2)
     all_updates = spark.createDataFrame(rows, UPDATE_SCHEMA)
     expected_jobs = status.job_status(jobs, status.job_rollup(status.latest_tasks(all_updates)))
     assert sorted(tracker.job_table().collect()) == sorted(expected_jobs.collect())
     assert sorted(tracker.task_table().collect()) == \
         sorted(status.latest_tasks(all_updates).collect())
+    assert tracker.compactions.latest_version() is not None, "the task table was compacted"
     states = {r["job_id"]: r["state"] for r in tracker.job_table().collect()}
     assert states == {"big": "running", "small": "running", "failing": "failed", "idle": "waiting"}
 

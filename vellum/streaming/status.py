@@ -7,7 +7,8 @@ emits only the tasks it changed, with their state before and after. Each
 batch then
 
 - appends the changed tasks to the task table (``tasks/batch_id=<id>``); the
-  current task table is the newest row per task,
+  current task table is the newest row per task, read from the latest
+  compaction and the batches after it,
 - adds the changes to the per-job aggregates (task counts and object sums),
   so what a batch costs a job is the number of its tasks that changed, not
   the size of the job, and
@@ -122,17 +123,40 @@ AGGREGATE_SCHEMA = ("job_id string, tasks_reported long, tasks_complete long, ta
 class TaskStatusTracker:
     """foreachBatch handler keeping the task table and the per-job aggregates."""
 
-    def __init__(self, spark: SparkSession, state_dir: str, jobs: DataFrame):
+    def __init__(self, spark: SparkSession, state_dir: str, jobs: DataFrame,
+                 compact_every: int = 50):
         self.spark = spark
         self.tables = VersionedTables(spark, state_dir)
         self.root = state_dir.rstrip("/")
         self.jobs = jobs.select("job_id", "tasks_count")
+        # Compacted task tables, each holding the newest row per task up to a batch.
+        self.compactions = VersionedTables(spark, f"{self.root}/tasks_base")
+        self.compact_every = compact_every
 
     def _task_versions(self, batches: list[int]) -> DataFrame | None:
-        if not batches:
+        """Task rows of the newest compaction and of the given batches after it."""
+        base = self.compactions.latest_version()
+        parts = []
+        if base is not None:
+            parts.append(self.compactions.read("tasks", base)
+                         .withColumn("batch_id", F.lit(base).cast("long")))
+        later = [b for b in batches if base is None or b > base]
+        if later:
+            parts.append(self.spark.read.option("basePath", f"{self.root}/tasks").parquet(
+                *[f"{self.root}/tasks/batch_id={b}" for b in later])
+                .withColumn("batch_id", F.col("batch_id").cast("long")))
+        if not parts:
             return None
-        return self.spark.read.option("basePath", f"{self.root}/tasks").parquet(
-            *[f"{self.root}/tasks/batch_id={b}" for b in batches])
+        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+    def compact(self) -> None:
+        """Fold every committed task version into one table that later reads start from."""
+        done = self.tables.committed()
+        if not done or self.compactions.latest_version() == done[-1]:
+            return
+        self._newest(self._task_versions(done)).write.mode("overwrite").parquet(
+            self.compactions.path("tasks", done[-1]))
+        self.compactions.commit(done[-1])
 
     @staticmethod
     def _newest(versions: DataFrame) -> DataFrame:
@@ -181,6 +205,8 @@ class TaskStatusTracker:
             self.tables.commit(batch_id)
         finally:
             changed.unpersist()
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.compact()
 
     @staticmethod
     def _deltas(changed: DataFrame, previous: DataFrame) -> DataFrame:
@@ -261,9 +287,14 @@ class TaskStatusTracker:
 
 
 def track_task_status(spark: SparkSession, updates_dir: str, schema: StructType,
-                      jobs: DataFrame, state_dir: str, files_per_batch: int = 1) -> TaskStatusTracker:
-    """Drain the status queue folder into the task and job tables; resumes from its checkpoint."""
-    tracker = TaskStatusTracker(spark, state_dir, jobs)
+                      jobs: DataFrame, state_dir: str, files_per_batch: int = 1,
+                      compact_every: int = 50) -> TaskStatusTracker:
+    """Drain the status queue folder into the task and job tables; resumes from its checkpoint.
+
+    Every ``compact_every`` batches the appended task versions are folded into
+    one table, so reading the task table does not grow with the stream's age.
+    """
+    tracker = TaskStatusTracker(spark, state_dir, jobs, compact_every)
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
               .parquet(updates_dir))
     changed = _to_micros(stream).groupBy("task_id").applyInPandasWithState(
