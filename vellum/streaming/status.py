@@ -1,10 +1,10 @@
 """Task status tracking as a Structured Streaming job.
 
-Status messages are read as a stream and grouped by task with
-``applyInPandasWithState``: the state store (checkpointed with the stream)
-keeps each task's latest message and delivery count, and every micro-batch
-emits only the tasks it changed, with their state before and after. Each
-batch then
+Status messages are read as a stream and aggregated by task in update mode
+(``max_by`` over the arrival order, plus a delivery count): the state store,
+checkpointed with the stream, keeps each task's latest message, and every
+micro-batch emits only the tasks it changed. Each batch then looks up those
+tasks' previous rows in the task table (a semi-join on the changed ids) and
 
 - appends the changed tasks to the task table (``tasks/batch_id=<id>``); the
   current task table is the newest row per task, read from the latest
@@ -21,90 +21,20 @@ log, so a restart from the checkpoint never counts a task twice.
 
 from __future__ import annotations
 
-import sys
-from typing import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
 
-from vellum.plans.status import TASK_COLUMNS, job_status
+from vellum.plans.status import TASK_COLUMNS, arrival_order, job_status
 from vellum.streaming.batches import VersionedTables
 
-# The state function travels to Python workers by value.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# Timestamps pass through the state store as microseconds since the epoch.
+# Timestamps are compared as microseconds since the epoch.
 TIME_COLUMNS = ("time_started", "time_completed", "received_at")
 
-# Message fields kept per task, in state order (task_id is the grouping key).
+# Message fields kept per task (task_id is the grouping key).
 FIELDS = ["job_id", "time_started", "time_completed", "offset", "limit", "failed_attempts",
           "last_failure_message", "objects_extracted", "received_at"]
 
-_FIELD_TYPES = {"job_id": "string", "time_started": "long", "time_completed": "long",
-                "offset": "int", "limit": "int", "failed_attempts": "int",
-                "last_failure_message": "string", "objects_extracted": "int",
-                "received_at": "long"}
-
-STATE_SCHEMA = ", ".join(f"`{f}` {_FIELD_TYPES[f]}" for f in FIELDS) + ", messages long"
-
-CHANGE_SCHEMA = ("task_id string, " + STATE_SCHEMA + ", old_exists boolean, old_job_id string, "
-                 "old_complete int, old_failed int, old_objects long, old_started long, "
-                 "old_completed long")
-
-_INTEGERS = {f for f, t in _FIELD_TYPES.items() if t in ("int", "long")}
-
-
-def _value(field: str, v):
-    if v is None or (not isinstance(v, str) and pd.isna(v)):
-        return None
-    return int(v) if field in _INTEGERS else v
-
-
-def _order_key(m: dict) -> tuple:
-    """Python form of ``arrival_order``: later-arriving wins, nulls order first."""
-    def nullable(v):
-        return (0, 0) if v is None else (1, v)
-    return (nullable(m["received_at"]), nullable(m["failed_attempts"]),
-            m["time_completed"] is not None, nullable(m["objects_extracted"]),
-            nullable(m["last_failure_message"]), nullable(m["time_started"]),
-            nullable(m["time_completed"]))
-
-
-def _is_failed(m: dict) -> bool:
-    return m["last_failure_message"] is not None and m["time_completed"] is None
-
-
-def track_task(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """New latest message of one task, with what the task contributed before."""
-    (task_id,) = key
-    old = None
-    count = 0
-    if state.exists:
-        stored = state.get
-        old = {f: _value(f, v) for f, v in zip(FIELDS, stored[:len(FIELDS)])}
-        count = int(stored[len(FIELDS)])
-    best = old
-    for batch in batches:
-        count += len(batch)
-        for record in batch[FIELDS].itertuples(index=False, name=None):
-            message = {f: _value(f, v) for f, v in zip(FIELDS, record)}
-            if best is None or _order_key(message) > _order_key(best):
-                best = message
-    state.update(tuple(best[f] for f in FIELDS) + (count,))
-    row = {"task_id": task_id, **best, "messages": count,
-           "old_exists": old is not None,
-           "old_job_id": old["job_id"] if old else None,
-           "old_complete": int(old is not None and old["time_completed"] is not None),
-           "old_failed": int(old is not None and _is_failed(old)),
-           "old_objects": (old["objects_extracted"] or 0) if old else 0,
-           "old_started": old["time_started"] if old else None,
-           "old_completed": old["time_completed"] if old else None}
-    yield pd.DataFrame({k: pd.Series([v], dtype="object") for k, v in row.items()})
-
 
 def _to_micros(df: DataFrame) -> DataFrame:
     return df.select("task_id", *[F.unix_micros(c).alias(c) if c in TIME_COLUMNS else F.col(c)
@@ -175,7 +105,7 @@ class TaskStatusTracker:
         if batch_id in done:
             return
         previous_version = max((b for b in done if b < batch_id), default=None)
-        changed = changed.persist()
+        changed = self._with_previous(changed, [b for b in done if b < batch_id]).persist()
         try:
             _from_micros(changed, ["task_id"] + FIELDS + ["messages"]).write.mode(
                 "overwrite").parquet(f"{self.root}/tasks/batch_id={batch_id}")
@@ -208,6 +138,29 @@ class TaskStatusTracker:
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
             self.compact()
 
+    def _with_previous(self, latest: DataFrame, batches: list[int]) -> DataFrame:
+        """Changed tasks with their previous row (``old_*`` columns) from the task table."""
+        latest = latest.select("task_id", *[F.col("_t").getField(f).alias(f) for f in FIELDS],
+                               "messages")
+        versions = self._task_versions(batches)
+        if versions is None:
+            previous = self.spark.createDataFrame(
+                [], "task_id string, old_job_id string, old_complete int, old_failed int, "
+                    "old_objects long, old_started long, old_completed long")
+        else:
+            rows = self._newest(versions.join(latest.select("task_id"), "task_id", "left_semi"))
+            previous = rows.select(
+                "task_id", F.col("job_id").alias("old_job_id"),
+                F.col("time_completed").isNotNull().cast("int").alias("old_complete"),
+                (F.col("last_failure_message").isNotNull() & F.col("time_completed").isNull())
+                .cast("int").alias("old_failed"),
+                F.col("objects_extracted").cast("long").alias("old_objects"),
+                F.unix_micros("time_started").alias("old_started"),
+                F.unix_micros("time_completed").alias("old_completed"))
+        joined = latest.join(previous.withColumn("old_exists", F.lit(True)), "task_id", "left")
+        return joined.withColumn("old_exists", F.coalesce("old_exists", F.lit(False))).fillna(
+            0, subset=["old_complete", "old_failed", "old_objects"])
+
     @staticmethod
     def _deltas(changed: DataFrame, previous: DataFrame) -> DataFrame:
         """Per job: what the changed tasks add and take away, and whether a bound may move.
@@ -297,9 +250,11 @@ def track_task_status(spark: SparkSession, updates_dir: str, schema: StructType,
     tracker = TaskStatusTracker(spark, state_dir, jobs, compact_every)
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
               .parquet(updates_dir))
-    changed = _to_micros(stream).groupBy("task_id").applyInPandasWithState(
-        track_task, CHANGE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
-    query = (changed.writeStream.outputMode("update").foreachBatch(tracker)
+    messages = _to_micros(stream)
+    latest = messages.groupBy("task_id").agg(
+        F.max_by(F.struct(*[F.col(f) for f in FIELDS]), arrival_order(messages)).alias("_t"),
+        F.count(F.lit(1)).alias("messages"))
+    query = (latest.writeStream.outputMode("update").foreachBatch(tracker)
              .option("checkpointLocation", f"{state_dir}/_checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
