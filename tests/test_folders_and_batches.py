@@ -67,3 +67,24 @@ def test_batches_match_brute_force(spark):
             b = (pos - 1) // 10 + 1
             expected[(job, fid)] = (pos, b, 10 if b < batches else n - 10 * (batches - 1), batches)
     assert got == expected
+
+
+def test_batches_stay_consistent_when_the_plan_is_read_twice(spark):
+    # Positions feed a per-job aggregate joined back to them; both sides must
+    # see one numbering, however the optimizer plans the union and the join.
+    rng = random.Random(3)
+    left = spark.createDataFrame([("a", f"x{rng.randrange(10**6)}-{k}") for k in range(90)]
+                                 + [("b", f"y{k}") for k in range(7)], "job_id string, fileId string")
+    right = spark.createDataFrame([("c", f"z{k:03d}") for k in range(45)],
+                                  "job_id string, fileId string")
+    jobs = spark.createDataFrame([("a", 10), ("b", 0), ("c", 3)], "job_id string, n int")
+    manifest = left.unionByName(right).join(jobs, "job_id")
+    for _ in range(3):
+        rows = files.assign_batches(manifest, 10).collect()
+        by_job = {}
+        for r in rows:
+            by_job.setdefault(r["job_id"], []).append((r["fileId"], r["position"], r["batch"]))
+        for job, items in by_job.items():
+            ordered = sorted(items)
+            assert [p for _, p, _ in ordered] == list(range(1, len(items) + 1)), job
+            assert [b for _, _, b in ordered] == [(p - 1) // 10 + 1 for _, p, _ in ordered]

@@ -221,22 +221,31 @@ def fetched_text(spark: SparkSession, base: str, manifest: DataFrame) -> DataFra
         extracted.withColumnRenamed("file_id", "fileId"), "fileId", "left")
 
 
-def document_extraction(spark: SparkSession, base: str, source_type: str,
+def _manifest(spark: SparkSession, base: str, entries: DataFrame, source_type: str) -> DataFrame:
+    if source_type == "box":
+        return box_manifest(entries)
+    if source_type == "dropbox":
+        return dropbox_manifest(entries)
+    return drive_manifest(entries, folder_paths(spark, base))
+
+
+def document_extraction(spark: SparkSession, base: str, source_type: str | list[str],
                         out_dir: str | None = None) -> DataFrame:
-    """Run every document job of one store; returns the published chunk records.
+    """Run every document job of one or more stores; returns the published chunk records.
 
-    Writes chunk records and messages per job, one failure row per file that
-    could not be fetched or parsed, and per-task and per-job status rows.
+    Writes chunk records and messages per job (``<out_dir>/messages``), one
+    failure row per file that could not be fetched or parsed, and per-task
+    and per-job status rows. Several stores run as one pass: their manifests
+    are united before fetching, extracting and chunking.
     """
-    out_dir = out_dir or run_dir(spark, f"{source_type}_documents")
-    jobs = read_table(spark, base, "extraction_jobs").where(F.col("source_type") == source_type)
+    types = [source_type] if isinstance(source_type, str) else list(source_type)
+    out_dir = out_dir or run_dir(spark, f"{'_'.join(types)}_documents")
+    jobs = read_table(spark, base, "extraction_jobs").where(F.col("source_type").isin(*types))
     entries = read_table(spark, base, "file_entries")
-    if source_type == "box":
-        manifest = box_manifest(entries)
-    elif source_type == "dropbox":
-        manifest = dropbox_manifest(entries)
-    else:
-        manifest = drive_manifest(entries, folder_paths(spark, base))
+    manifests = [_manifest(spark, base, entries, t) for t in types]
+    manifest = manifests[0]
+    for m in manifests[1:]:
+        manifest = manifest.unionByName(m)
     manifest = manifest.join(jobs.select("job_id", "scope", "sample_size"), "job_id")
     planned = assign_batches(manifest)
     texts = fetched_text(spark, base, planned)
@@ -319,14 +328,13 @@ def drive_document_extraction(spark: SparkSession, base: str) -> DataFrame:
 
 
 def document_chunk_messages(spark: SparkSession, base: str) -> DataFrame:
-    """Chunk records of all document jobs as JSON messages, one output per job."""
-    frames = [document_extraction(spark, base, s) for s in PROVIDERS]
-    chunks = frames[0].unionByName(frames[1]).unionByName(frames[2])
+    """Chunk records of all document jobs as JSON messages, one output per job.
+
+    All stores' jobs run as one extraction pass, which publishes the messages.
+    """
     out = run_dir(spark, "chunk_messages")
-    jobs = read_table(spark, base, "extraction_jobs").where(F.col("source_type").isin(*PROVIDERS))
-    publish_messages(spark, chunk_messages(chunks), out,
-                     [r["job_id"] for r in jobs.select("job_id").collect()])
-    return read_messages(spark, out)
+    document_extraction(spark, base, list(PROVIDERS), out)
+    return read_messages(spark, f"{out}/messages")
 
 
 def extract_document_text(spark: SparkSession, base: str) -> DataFrame:
