@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import json
+import os
 
 import pytest
 from pyspark.errors import PySparkException
@@ -125,3 +126,34 @@ def test_flatten_and_unnest(spark):
     assert flat[1].asDict() == {"id": 2, "home_city": None, "home_nope": None, "pays_n": None}
     rows = nested.unnest(df, "id", "pays", "employee_id").orderBy("position").collect()
     assert [tuple(r) for r in rows] == [(1, 1, "x", 1), (1, 3, "y", 2)]
+
+
+def test_user_transformation_renames_and_reshapes(spark, tmp_path):
+    # Made-up addresses: only some columns, with a null part to skip.
+    spark.createDataFrame(
+        [(1, "1 Main St", "Springfield", "IL", "62701"), (2, "2 Elm St", None, "WA", None)],
+        "id long, street string, city string, region string, postal_code string",
+    ).write.parquet(str(tmp_path / "addresses.parquet"))
+    registry = _registry(spark)
+    registry.register("Join", extraction.join_parts, "Joins street, city and region")
+    spec = [{"name": "id"}, {"name": "street", "transformations": [
+        {"function": "Trim"}, {"function": "Join", "parameters": [" / "]}]}]
+    out = str(tmp_path / "out")
+    msgs = extraction.run_flat_request(spark, str(tmp_path), "job-1", "Addresses", spec,
+                                       registry=registry, out_dir=out)
+    got = sorted(r["message"] for r in msgs.collect())
+    assert got == ['{"id":1,"address":"1 Main St / Springfield / IL"}',
+                   '{"id":2,"address":"2 Elm St / WA"}']
+
+
+def test_unregistered_transformation_fails_before_reading(spark, tmp_path):
+    spark.createDataFrame([(1, "x")], "id long, street string").write.parquet(
+        str(tmp_path / "addresses.parquet"))
+    spec = [{"name": "street", "transformations": [{"function": "Join"}]}]
+    out = str(tmp_path / "out")
+    msgs = extraction.run_flat_request(spark, str(tmp_path), "job-2", "Addresses", spec,
+                                       registry=_registry(spark), out_dir=out)
+    assert msgs.count() == 0
+    outcome = spark.read.parquet(f"{out}/outcomes").first()
+    assert (outcome["state"], outcome["error"]) == ("failed", "unknownTransformation")
+    assert os.path.isdir(f"{out}/messages/job_id=job-2")
