@@ -4,7 +4,8 @@ Status messages are read as a stream and aggregated by task in update mode
 (``max_by`` over the arrival order, plus a delivery count): the state store,
 checkpointed with the stream, keeps each task's latest message, and every
 micro-batch emits only the tasks it changed. Each batch then looks up those
-tasks' previous rows in the task table (a semi-join on the changed ids) and
+tasks' previous rows in the task table (a semi-join on the changed ids that
+reads only the hash buckets of task ids holding them) and
 
 - appends the changed tasks to the task table (``tasks/batch_id=<id>``); the
   current task table is the newest row per task, read from the latest
@@ -21,7 +22,7 @@ log, so a restart from the checkpoint never counts a task twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -46,6 +47,15 @@ def _from_micros(df: DataFrame, columns: list[str]) -> DataFrame:
                        for c in columns])
 
 
+# Task rows are stored in hash buckets of task_id, so looking up a few tasks
+# reads only their buckets (dynamic partition pruning on the bucket column).
+TASK_BUCKETS = 64
+
+
+def task_bucket(task_id: Column) -> Column:
+    return F.pmod(F.xxhash64(task_id), F.lit(TASK_BUCKETS)).cast("int")
+
+
 AGGREGATE_SCHEMA = ("job_id string, tasks_reported long, tasks_complete long, tasks_failed long, "
                     "_objects long, _started long, _completed long")
 
@@ -62,6 +72,8 @@ class TaskStatusTracker:
         # Compacted task tables, each holding the newest row per task up to a batch.
         self.compactions = VersionedTables(spark, f"{self.root}/tasks_base")
         self.compact_every = compact_every
+        # Frames cached while one micro-batch is handled, released at its end.
+        self._cached: list[DataFrame] = []
 
     def _task_versions(self, batches: list[int]) -> DataFrame | None:
         """Task rows of the newest compaction and of the given batches after it."""
@@ -84,8 +96,10 @@ class TaskStatusTracker:
         done = self.tables.committed()
         if not done or self.compactions.latest_version() == done[-1]:
             return
-        self._newest(self._task_versions(done)).write.mode("overwrite").parquet(
-            self.compactions.path("tasks", done[-1]))
+        (self._newest(self._task_versions(done))
+         .withColumn("_bucket", task_bucket(F.col("task_id")))
+         .write.mode("overwrite").partitionBy("_bucket")
+         .parquet(self.compactions.path("tasks", done[-1])))
         self.compactions.commit(done[-1])
 
     @staticmethod
@@ -105,10 +119,14 @@ class TaskStatusTracker:
         if batch_id in done:
             return
         previous_version = max((b for b in done if b < batch_id), default=None)
+        self._cached = []
         changed = self._with_previous(changed, [b for b in done if b < batch_id]).persist()
+        self._cached.append(changed)
         try:
-            _from_micros(changed, ["task_id"] + FIELDS + ["messages"]).write.mode(
-                "overwrite").parquet(f"{self.root}/tasks/batch_id={batch_id}")
+            (_from_micros(changed, ["task_id"] + FIELDS + ["messages"])
+             .withColumn("_bucket", task_bucket(F.col("task_id")))
+             .write.mode("overwrite").partitionBy("_bucket")
+             .parquet(f"{self.root}/tasks/batch_id={batch_id}"))
             previous = self._aggregates(previous_version)
             deltas = self._deltas(changed, previous).persist()
             merged = previous.join(deltas, "job_id", "full_outer")
@@ -134,21 +152,29 @@ class TaskStatusTracker:
             deltas.unpersist()
             self.tables.commit(batch_id)
         finally:
-            changed.unpersist()
+            for frame in self._cached:
+                frame.unpersist()
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
             self.compact()
 
     def _with_previous(self, latest: DataFrame, batches: list[int]) -> DataFrame:
         """Changed tasks with their previous row (``old_*`` columns) from the task table."""
         latest = latest.select("task_id", *[F.col("_t").getField(f).alias(f) for f in FIELDS],
-                               "messages")
+                               "messages", task_bucket(F.col("task_id")).alias("_bucket"))
         versions = self._task_versions(batches)
+        if versions is not None:
+            # Only the buckets holding changed tasks are read (at most TASK_BUCKETS ids).
+            latest = latest.persist()
+            self._cached.append(latest)
+            buckets = [r["_bucket"] for r in latest.select("_bucket").distinct().collect()]
+            versions = versions.where(F.col("_bucket").isin(buckets))
         if versions is None:
             previous = self.spark.createDataFrame(
                 [], "task_id string, old_job_id string, old_complete int, old_failed int, "
                     "old_objects long, old_started long, old_completed long")
         else:
-            rows = self._newest(versions.join(latest.select("task_id"), "task_id", "left_semi"))
+            keys = latest.select("_bucket", "task_id")
+            rows = self._newest(versions.join(keys, ["_bucket", "task_id"], "left_semi"))
             previous = rows.select(
                 "task_id", F.col("job_id").alias("old_job_id"),
                 F.col("time_completed").isNotNull().cast("int").alias("old_complete"),
@@ -157,7 +183,8 @@ class TaskStatusTracker:
                 F.col("objects_extracted").cast("long").alias("old_objects"),
                 F.unix_micros("time_started").alias("old_started"),
                 F.unix_micros("time_completed").alias("old_completed"))
-        joined = latest.join(previous.withColumn("old_exists", F.lit(True)), "task_id", "left")
+        joined = latest.drop("_bucket").join(previous.withColumn("old_exists", F.lit(True)),
+                                             "task_id", "left")
         return joined.withColumn("old_exists", F.coalesce("old_exists", F.lit(False))).fillna(
             0, subset=["old_complete", "old_failed", "old_objects"])
 
