@@ -98,6 +98,7 @@ class TaskStatusTracker:
             return
         (self._newest(self._task_versions(done))
          .withColumn("_bucket", task_bucket(F.col("task_id")))
+         .repartition("_bucket")
          .write.mode("overwrite").partitionBy("_bucket")
          .parquet(self.compactions.path("tasks", done[-1])))
         self.compactions.commit(done[-1])
@@ -125,6 +126,7 @@ class TaskStatusTracker:
         try:
             (_from_micros(changed, ["task_id"] + FIELDS + ["messages"])
              .withColumn("_bucket", task_bucket(F.col("task_id")))
+             .repartition("_bucket")  # one file per bucket and batch
              .write.mode("overwrite").partitionBy("_bucket")
              .parquet(f"{self.root}/tasks/batch_id={batch_id}"))
             previous = self._aggregates(previous_version)
