@@ -44,3 +44,14 @@ def test_ssns_unique_over_a_large_range(spark):
                      F.count_if(~F.col("ssn").rlike(r"^(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}$"))
                      .alias("bad")).first()
     assert stats["d"] == 200_000 and stats["bad"] == 0
+
+
+def test_generated_data_passes_the_integrity_report(spark, tiny):
+    report = {r["table_name"]: r for r in synth.generated_dataset_integrity(spark, tiny).collect()}
+    n = spark.read.parquet(f"{tiny}/employees.parquet").select("id").distinct().count()
+    assert {t: report[t]["rows"] for t in report} == {
+        "employees": n, "addresses": 2 * n, "employee_addresses": 2 * n,
+        "phone_numbers": 2 * n, "paychecks": 10 * n}
+    for row in report.values():
+        assert (row["identical_repeats"], row["bad_keys"], row["orphan_rows"],
+                row["self_references"]) == (0, 0, 0, 0)

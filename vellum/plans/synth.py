@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vellum.functions import synth as S
+from vellum.plans.quality import dataset_integrity_report
 from vellum.session import run_dir
 from vellum.sources.tables import read_table
 
@@ -112,6 +113,17 @@ def generate_relational_employees(spark: SparkSession, base: str) -> DataFrame:
     return employees
 
 
+def generated_dataset_integrity(spark: SparkSession, base: str) -> DataFrame:
+    """Integrity report of a relational data set generated at the given data set's size.
+
+    The generator writes its five tables in the same layout as the given
+    ones, so the report reads them directly; every key, repeat, orphan and
+    self-manager count of a generated set should be zero.
+    """
+    _, folder = employees_relational(spark, _distinct_ids(spark, base, "employees"))
+    return dataset_integrity_report(spark, folder)
+
+
 def employees_nested(spark: SparkSession, n: int, seed: int = DEFAULT_SEED,
                      as_of: dt.date = dt.date(2026, 7, 1)) -> DataFrame:
     """Nested employees: 0-3 phones, 0-2 addresses, 0-20 monthly pay checks; empty lists null."""
