@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vellum.plans.collections import (EMPLOYEE_FIELDS, EMPLOYEE_TYPES, PAYCHECK_FIELDS,
-                                      PAYCHECK_TYPES, parse_messages)
+                                      PAYCHECK_TYPES, checked_messages)
 from vellum.streaming.batches import VersionedTables
 
 TARGETS = {"Employees": ("employees", EMPLOYEE_FIELDS, EMPLOYEE_TYPES),
@@ -49,11 +49,18 @@ class QueueLoader:
             for collection, (name, fields, types) in TARGETS.items():
                 jobs = self.jobs.where((F.col("collection") == collection)
                                        & (F.col("source_type") == "relational")).select("job_id")
-                good, bad = parse_messages(batch.join(jobs, "job_id", "left_semi"), fields, types)
-                good.drop("delivery_id").write.mode("overwrite").parquet(
-                    f"{self.root}/{name}/batch_id={batch_id}")
-                bad.write.mode("overwrite").parquet(
-                    f"{self.root}/{name}_quarantine/batch_id={batch_id}")
+                # Parsed once; the loaded rows and the quarantine are both read from it.
+                checked = checked_messages(batch.join(jobs, "job_id", "left_semi"), fields,
+                                           types).persist()
+                try:
+                    good = F.col("reason").isNull()
+                    checked.where(good).select("job_id", *fields).write.mode("overwrite").parquet(
+                        f"{self.root}/{name}/batch_id={batch_id}")
+                    bad = checked.where(~good).select("delivery_id", "job_id", "body", "reason")
+                    bad.write.mode("overwrite").parquet(
+                        f"{self.root}/{name}_quarantine/batch_id={batch_id}")
+                finally:
+                    checked.unpersist()
             self.tables.commit(batch_id)
         finally:
             batch.unpersist()
