@@ -70,17 +70,21 @@ def lowered(data: np.ndarray) -> np.ndarray:
     return _LOWER[data]
 
 
-def runs(member: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of the runs of true bytes, none across rows, and each row's first run."""
-    before = np.zeros(len(member), dtype=bool)
-    after = np.zeros(len(member), dtype=bool)
-    before[1:] = member[:-1]
-    after[:-1] = member[1:]
-    before[offsets[:-1][offsets[:-1] < len(member)]] = False
-    after[offsets[1:][offsets[1:] > 0] - 1] = False
-    starts = np.flatnonzero(member & ~before)
-    ends = np.flatnonzero(member & ~after) + 1
-    return starts, ends, np.searchsorted(starts, offsets)
+def runs(kind: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of the runs of equal non-zero bytes, and each row's first run.
+
+    ``kind`` gives every byte its class, false or 0 for bytes between runs. No
+    run crosses the end of a row.
+    """
+    kind = kind.view(np.uint8)
+    starts, ends = kind != 0, kind != 0
+    same = kind[1:] == kind[:-1]
+    cut = offsets[1:-1]
+    same[cut[(cut > 0) & (cut < len(kind))] - 1] = False
+    starts[1:] &= ~same
+    ends[:-1] &= ~same
+    starts = np.flatnonzero(starts)
+    return starts, np.flatnonzero(ends) + 1, np.searchsorted(starts, offsets)
 
 
 def row_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
