@@ -135,3 +135,9 @@ def word_ids(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarr
     words = pa.LargeBinaryArray.from_buffers(
         pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(body)])
     return words.dictionary_encode().indices.to_numpy(zero_copy_only=False).astype(np.int64)
+
+
+def window_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """A 64-bit hash of the ``length`` bytes from each place that has as many."""
+    starts = np.arange(max(0, len(data) - length + 1))
+    return span_hashes(data, starts, starts + length)
