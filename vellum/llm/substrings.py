@@ -9,6 +9,7 @@ one anchor are compared through their Burrows-Wheeler transform.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -98,8 +99,9 @@ def _fragment_texts(suspects: DataFrame, length: int) -> DataFrame:
                 piece.column("key").take(pa.array(row[kept]))],
                 names=["anchor", "fragment", "id", "start", "key"])
 
+    # Dealt by anchor alone, the rows need no second shuffle when anchors are compared.
     return (suspects.mapInArrow(cut, "anchor long, fragment binary, id long, start long, key long")
-            .groupBy("anchor", "fragment").agg(F.min(F.struct("id", "start", "key")).alias("at"))
+            .repartition("anchor").groupBy("anchor", "fragment").agg(F.min(F.struct("id", "start", "key")).alias("at"))
             .select("anchor", "fragment", "at.*"))
 
 
@@ -196,7 +198,10 @@ def first_windows(texts: list[bytes], ids: np.ndarray, starts: np.ndarray, lengt
 
 
 def _kept_windows(parts: DataFrame, length: int) -> DataFrame:
-    """(key, low, high): windows of repeated anchors that are the first of their content."""
+    """(key, low, high): windows of repeated anchors that are the first of their content.
+
+    ``parts`` must hold all fragments of an anchor in one partition.
+    """
     def compared(rows: pa.Table) -> pa.RecordBatch:
         anchor = rows.column("anchor").to_numpy()
         ids, starts = rows.column("id").to_numpy(), rows.column("start").to_numpy()
@@ -234,18 +239,17 @@ def _kept_windows(parts: DataFrame, length: int) -> DataFrame:
         if held:
             yield compared(pa.Table.from_batches(held))
 
-    return (parts.repartition("anchor").sortWithinPartitions("anchor")
-            .mapInArrow(by_anchor, "key long, low long, high long"))
+    return parts.sortWithinPartitions("anchor").mapInArrow(by_anchor, "key long, low long, high long")
 
 
-def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
-    """(doc_id, n_bytes, n_removed, n_spans, kept) of every row: its bytes without repeats.
+def remove_repeats(docs: DataFrame, length: int = 100, with_bytes: bool = True) -> DataFrame:
+    """(doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept) of every row: its bytes without repeats.
 
     Removed is each byte of a ``length``-byte string that also starts earlier:
     in a document with a smaller doc_id, or before in the same one. Strings may
     overlap, are taken from the input, and never cross documents. ``kept`` holds
-    the remaining bytes, null for a row without repeats; n_spans counts the
-    removed stretches.
+    the remaining bytes and is left out unless ``with_bytes``; n_spans counts
+    the removed stretches.
 
     Null and empty texts have no bytes. Rows equal in doc_id and text count as
     one document and keep the same bytes; a null doc_id comes before all others.
@@ -281,22 +285,24 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
                 n_spans.append(int((np.diff(own_gone.astype(np.int8), prepend=0) == 1).sum()))
                 texts.append(data[a:b][~own_gone].tobytes())
             yield pa.record_batch([piece.column("key"), pa.array(n_removed, pa.int64()),
-                                   pa.array(n_spans, pa.int64()), pa.array(texts, pa.binary())],
-                                  names=["key", "n_removed", "n_spans", "kept"])
+                                   pa.array(n_spans, pa.int64()),
+                                   pa.array([hashlib.sha256(t).hexdigest() for t in texts]),
+                                   pa.array(texts if with_bytes else [None] * len(texts), pa.binary())],
+                                  names=["key", "n_removed", "n_spans", "digest", "rest"])
 
     rest = (suspects.join(kept, "key", "left").select(
                 "key", "text", "anchors", *(F.coalesce(c, F.array().cast("array<long>")).alias(c) for c in ("low", "high")))
-            .mapInArrow(removed, "key long, n_removed long, n_spans long, kept binary").where("n_removed > 0"))
-    zero = F.lit(0).cast("long")
-    return (docs.select("doc_id", _key().alias("key"), F.coalesce(F.octet_length("text"), zero).cast("long").alias("n_bytes"),
-                        F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("whole_sha256"))
-            .join(rest, "key", "left")
-            .select("doc_id", "n_bytes", F.coalesce("n_removed", zero).alias("n_removed"),
-                    F.coalesce("n_spans", zero).alias("n_spans"), "kept", "whole_sha256"))
+            .mapInArrow(removed, "key long, n_removed long, n_spans long, digest string, rest binary")
+            .where("n_removed > 0"))
+    zero, text = F.lit(0).cast("long"), F.coalesce("text", F.lit("")).cast("binary")
+    whole = docs.select("doc_id", _key().alias("key"), F.octet_length(text).cast("long").alias("n_bytes"),
+                        F.sha2(text, 256).alias("whole"), *([text.alias("all")] if with_bytes else []))
+    return whole.join(rest, "key", "left").select(
+        "doc_id", "n_bytes", F.coalesce("n_removed", zero).alias("n_removed"),
+        F.coalesce("n_spans", zero).alias("n_spans"), F.coalesce("digest", "whole").alias("kept_sha256"),
+        *([F.coalesce("rest", "all").alias("kept")] if with_bytes else []))
 
 
 def repeated_substrings(spark: SparkSession, base: str) -> DataFrame:
     """Every document's bytes that repeat an earlier passage of 100 bytes, and a digest of the rest."""
-    found = remove_repeats(table(spark, base, "documents"), length=100)
-    return found.select("doc_id", "n_bytes", "n_removed", "n_spans",
-                        F.coalesce(F.sha2("kept", 256), "whole_sha256").alias("kept_sha256"))
+    return remove_repeats(table(spark, base, "documents"), length=100, with_bytes=False)
