@@ -79,14 +79,17 @@ def _coprime_multiplier(seed: int, modulus: int) -> int:
 
 
 def unique_ssn(row_id: Column, seed: int) -> Column:
-    """A valid SSN that is distinct for distinct ids below 888,931,098.
+    """A valid SSN that is distinct for distinct ids from 0 to 888,931,097; other ids fail the job.
 
     The id is mapped by an affine permutation of the valid SSN space, then
     split into area, group and serial (area 666 skipped).
     """
     a = _coprime_multiplier(seed, SSN_SPACE)
     b = (seed * 97 + 13) % SSN_SPACE
-    k = F.pmod(F.pmod(row_id.cast("long"), F.lit(SSN_SPACE)) * F.lit(a) + F.lit(b), F.lit(SSN_SPACE))
+    row_id = row_id.cast("long")
+    within = F.when(row_id.isNull() | row_id.between(0, SSN_SPACE - 1), row_id).otherwise(
+        F.raise_error(F.concat(F.lit("no SSN is left for id "), row_id.cast("string"))).cast("long"))
+    k = F.pmod(within * F.lit(a) + F.lit(b), F.lit(SSN_SPACE))
     serial = F.pmod(k, F.lit(SSN_SERIALS)) + 1
     group = F.pmod(F.floor(k / SSN_SERIALS), F.lit(SSN_GROUPS)) + 1
     area0 = F.floor(k / (SSN_SERIALS * SSN_GROUPS)) + 1
@@ -142,10 +145,9 @@ def street(seed: int, row_id: Column, field: str = "street") -> Column:
         pick(STREET_NAMES, seed, row_id, field + "_name"))
     kind = pick(STREET_TYPES, seed, row_id, field + "_type")
     direction = pick(DIRECTIONS, seed, row_id, field + "_dir")
-    place = F.pmod(draw(seed, row_id, field + "_place"), F.lit(3))
+    place = F.pmod(draw(seed, row_id, field + "_place"), F.lit(2))
     return (F.when(place == 0, F.concat_ws(" ", number, direction, name, kind))
-            .when(place == 1, F.concat_ws(" ", number, name, kind, direction))
-            .otherwise(F.concat_ws(" ", number, name, kind)))
+            .otherwise(F.concat_ws(" ", number, name, kind, direction)))
 
 
 def city_state_zip(seed: int, row_id: Column, field: str = "csz") -> tuple[Column, Column, Column]:

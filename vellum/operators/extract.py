@@ -129,33 +129,39 @@ def _quoted(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def _transformed(df: DataFrame, attr: Attribute, registry: TransformationRegistry,
+                 job_label: str = "") -> tuple[Column, list[Column]]:
+    """The attribute's final aliased value, and the values of other types that string functions get."""
+    value, name, wrong = _quoted(attr.name), attr.name, []
+    for call in attr.transformations:
+        t = registry.get(call.function)
+        if t is None:
+            raise ExtractionError("unknownTransformation", call.function)
+        if t.strings_only and not isinstance(df.select(value).schema[0].dataType, StringType):
+            wrong.append(value)
+            value = F.when(value.isNull(), F.lit(None).cast("string")).otherwise(
+                F.raise_error(F.lit(f"{call.function} needs a string value: "
+                                    f"attribute {attr.name} {job_label}".strip())))
+        new_name, value = t.fn(value, call.parameters, _quoted)
+        name = new_name or name
+    return value.alias(name), wrong
+
+
 def transformed_columns(df: DataFrame, attributes: Sequence[Attribute],
                         registry: TransformationRegistry, job_label: str = "") -> list[Column]:
     """One aliased Column per attribute, with its transformations applied in order.
 
-    A string-only transformation on a non-string value fails the Spark job
-    through ``raise_error``; a null value passes through.
+    Each function gets the previous one's result. A string-only transformation
+    on a non-string value fails the Spark job through ``raise_error``; a null
+    value passes through.
     """
-    types = {f.name: f.dataType for f in df.schema.fields}
-    out = []
-    for attr in attributes:
-        value = _quoted(attr.name)
-        dtype = types[attr.name]
-        name = attr.name
-        for call in attr.transformations:
-            t = registry.get(call.function)
-            if t is None:
-                raise ExtractionError("unknownTransformation", call.function)
-            if t.strings_only and not isinstance(dtype, StringType):
-                value = F.when(value.isNull(), F.lit(None).cast("string")).otherwise(
-                    F.raise_error(F.lit(f"{call.function} needs a string value: "
-                                        f"attribute {attr.name} {job_label}".strip())))
-                dtype = StringType()
-            new_name, value = t.fn(value, call.parameters, _quoted)
-            name = new_name or name
-            dtype = StringType() if t.strings_only else dtype
-        out.append(value.alias(name))
-    return out
+    return [_transformed(df, attr, registry, job_label)[0] for attr in attributes]
+
+
+def non_string_inputs(df: DataFrame, attributes: Sequence[Attribute],
+                      registry: TransformationRegistry) -> list[Column]:
+    """Values of other types that reach string-only functions; any non-null one fails the job."""
+    return [wrong[0] for attr in attributes if (wrong := _transformed(df, attr, registry)[1])]
 
 
 def to_messages(columns: Sequence[Column]) -> Column:

@@ -9,9 +9,11 @@ from pyspark.sql.types import (ArrayType, BinaryType, BooleanType, DataType, Dat
                                DecimalType, DoubleType, FloatType, IntegerType, LongType,
                                ShortType, StringType, StructType, TimestampType)
 
+from vellum.functions.json import json_document
 from vellum.operators.extract import parse_attributes, to_messages
 from vellum.operators.nested import flatten, unnest
 from vellum.plans.quality import with_one_row
+from vellum.sinks.parts import write_parts
 from vellum.session import run_dir
 from vellum.sources.tables import read_table
 
@@ -188,15 +190,9 @@ def catalog_collections(spark: SparkSession, base: str) -> DataFrame:
 # Row messages
 # ---------------------------------------------------------------------------
 
-def _parsed(body: Column) -> Column:
-    return F.try_parse_json(body)
-
-
 def is_json_object(body: Column) -> Column:
     """True when the body is exactly one JSON object."""
-    trimmed = F.trim(body)
-    return (trimmed.startswith("{") & trimmed.endswith("}")
-            & F.coalesce(F.schema_of_variant(_parsed(body)).startswith("OBJECT"), F.lit(False)))
+    return F.coalesce(F.schema_of_variant(json_document(body)).startswith("OBJECT"), F.lit(False))
 
 
 def _json_type(value: Column, raw: Column) -> Column:
@@ -230,7 +226,7 @@ def message_attributes(messages: DataFrame) -> DataFrame:
     type ``malformed``. Repeated keys count once, with their last value.
     """
     _with_duplicate_keys(messages.sparkSession)
-    v = _parsed(F.col("body"))
+    v = json_document(F.col("body"))
     obj = is_json_object(F.col("body"))
     raw = F.from_json(F.col("body"), "map<string,string>")
     base = messages.select("delivery_id", "job_id", "body", obj.alias("_obj"), v.alias("_v"),
@@ -275,7 +271,7 @@ def checked_messages(messages: DataFrame, fields: dict[str, str],
     """
     _with_duplicate_keys(messages.sparkSession)
     body = F.col("body")
-    v = _parsed(body)
+    v = json_document(body)
     raw = F.from_json(body, "map<string,string>")
     df = messages.select("delivery_id", "job_id", "body", v.alias("_v"), raw.alias("_raw"),
                          is_json_object(body).alias("_obj"))
@@ -348,9 +344,8 @@ def parse_and_quarantine(messages: DataFrame, fields: dict[str, str],
         *[F.when(good, F.col(n)).alias(n) for n in fields],
         F.when(~good, F.col("body")).alias("body"), "reason",
         F.when(good, "parsed").otherwise("quarantine").alias("outcome"))
-    staged.write.mode("errorifexists").partitionBy("outcome").parquet(out_dir)
-    return (messages.sparkSession.read.parquet(f"{out_dir}/outcome=parsed")
-            .select("delivery_id", "job_id", *fields))
+    return (write_parts(staged, out_dir, "outcome", ["parsed", "quarantine"])
+            .where("outcome = 'parsed'").select("delivery_id", "job_id", *fields))
 
 
 def _parse_and_quarantine(spark: SparkSession, base: str, collection: str, fields, types,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from vellum.functions import crypto
@@ -23,13 +25,16 @@ def decrypt_employee_columns(encrypted: DataFrame, catalog: dict[int, str],
 
 
 def rotate_employee_keys(encrypted: DataFrame, catalog: dict[int, str],
+                         save: Callable[[dict[int, str]], None],
                          out_dir: str | None = None) -> tuple[DataFrame, dict[int, str]]:
-    """Add a key version, move every value to it and write the table in one commit.
+    """Add a key version, store the catalog, then move every value to it in one commit.
 
-    Returns the rewritten table (read back from its folder) and the new
-    catalog, which keeps every old key.
+    ``save`` must keep the catalog it gets before it returns: only then are
+    values written that need the new key. Returns the rewritten table (read
+    back from its folder) and the new catalog, which keeps every old key.
     """
     catalog, _ = crypto.add_key(catalog)
+    save(catalog)
     out_dir = out_dir or run_dir(encrypted.sparkSession, "rotated_keys")
     crypto.rotate_columns(encrypted, PERSONAL_COLUMNS, catalog).write.mode(
         "errorifexists").parquet(out_dir)

@@ -34,12 +34,15 @@ def build_session(app_name: str = "vellum", master: str | None = None,
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    When the setting is absent (a local session), a private folder is created
-    and registered as the checkpoint folder, so ``checkpoint()`` works too.
+    A local session without the setting gets a private folder, registered as the
+    checkpoint folder so that ``checkpoint()`` works too; on a cluster the
+    setting is required.
     """
     sc = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
+        if sc.master.split("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="vellum-")
         sc.setCheckpointDir(path)
     elif not sc.getCheckpointDir():

@@ -85,7 +85,7 @@ def _fetch(root: str):
                 try:
                     with filesystem.open_input_stream(base + file_id) as stream:
                         data = stream.read()
-                except (FileNotFoundError, IsADirectoryError, OSError):
+                except FileNotFoundError:
                     continue
                 if not data:
                     continue
