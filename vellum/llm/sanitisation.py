@@ -122,10 +122,9 @@ def disclosing_terms(mentions: DataFrame, docs: DataFrame, least: float, support
     counts = (words.withColumn("bucket", bucket)
               .join(F.broadcast(pairs.select(bucket).distinct()), "bucket", "left_semi")
               .groupBy("term").agg(F.count("*").alias("n_term")))
-    total = docs.agg(F.count("*").alias("n_docs"))
     told = F.ln(F.greatest(F.col("n_term") / F.col("n_both"), F.lit(1.0)))
-    whole = F.ln(F.greatest(F.col("n_docs") / F.col("n_entity"), F.lit(1.0)))
-    return (pairs.join(counts, "term").crossJoin(F.broadcast(total))
+    whole = F.ln(F.greatest(docs.count() / F.col("n_entity"), F.lit(1.0)))
+    return (pairs.join(counts, "term")
             .withColumn("disclosure", F.when(whole > 0, 1 - told / whole).otherwise(0.0))
             .where(F.col("disclosure") >= least).select("entity", "term", "disclosure"))
 
