@@ -21,7 +21,7 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # The published split pattern of the rank files: text parts that merges never cross.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Encoded parts that a task remembers, in characters; beyond it the memory starts afresh.
-REMEMBERED = 16_000_000
+REMEMBERED = 4_000_000
 # Bytes whose parts are merged side by side; their trees stay in a processor's cache.
 BATCH_BYTES = 1 << 16
 NONE = np.int64(1) << 62

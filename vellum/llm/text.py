@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 SPACES = b" \t\n\x0b\x0c\r"
 
 _LOWER = np.arange(256, dtype=np.uint8)
