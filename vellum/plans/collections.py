@@ -3,6 +3,8 @@ row messages parsed back into typed tables."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, BinaryType, BooleanType, DataType, DateType,
@@ -262,18 +264,19 @@ PAYCHECK_TYPES = {"id": "bigint", "employee_id": "bigint", "amount": "decimal(10
 
 
 def checked_messages(messages: DataFrame, fields: dict[str, str],
-                     spark_types: dict[str, str]) -> DataFrame:
+                     spark_types: dict[str, str], keep: Sequence[str] = ()) -> DataFrame:
     """Every message with its typed fields and ``reason`` (null for a good message).
 
     A body is good when it is one JSON object with an integer ``id`` and
     every present field has its declared JSON type; dates must be valid
-    ``yyyy-MM-dd`` strings. Missing fields and JSON nulls give null.
+    ``yyyy-MM-dd`` strings. Missing fields and JSON nulls give null. ``keep``
+    names further columns of the deliveries to pass on.
     """
     _with_duplicate_keys(messages.sparkSession)
     body = F.col("body")
     v = json_document(body)
     raw = F.from_json(body, "map<string,string>")
-    df = messages.select("delivery_id", "job_id", "body", v.alias("_v"), raw.alias("_raw"),
+    df = messages.select("delivery_id", "job_id", *keep, "body", v.alias("_v"), raw.alias("_raw"),
                          is_json_object(body).alias("_obj"))
     checks = [(~F.col("_obj"), F.lit("not a JSON object"))]
     values = {}
@@ -304,7 +307,7 @@ def checked_messages(messages: DataFrame, fields: dict[str, str],
     reason = None
     for cond, why in checks:
         reason = F.when(cond, why) if reason is None else reason.when(cond, why)
-    return df.select("delivery_id", "job_id", "body", reason.alias("reason"),
+    return df.select("delivery_id", "job_id", *keep, "body", reason.alias("reason"),
                      *[values[n].alias(n) for n in fields])
 
 
@@ -323,7 +326,7 @@ def parse_messages(messages: DataFrame, fields: dict[str, str],
     return good, bad
 
 
-def _messages_of(spark: SparkSession, base: str, collection: str) -> DataFrame:
+def collection_messages(spark: SparkSession, base: str, collection: str) -> DataFrame:
     jobs = read_table(spark, base, "extraction_jobs").where(
         (F.col("collection") == collection) & (F.col("source_type") == "relational")
     ).select("job_id")
@@ -331,26 +334,27 @@ def _messages_of(spark: SparkSession, base: str, collection: str) -> DataFrame:
 
 
 def parse_and_quarantine(messages: DataFrame, fields: dict[str, str],
-                         spark_types: dict[str, str], out_dir: str) -> DataFrame:
+                         spark_types: dict[str, str], out_dir: str,
+                         keep: Sequence[str] = ()) -> DataFrame:
     """Parse once, writing ``outcome=parsed`` and ``outcome=quarantine`` in one pass.
 
     Parsed rows keep their typed fields, quarantined rows their body and
     reason. Returns the parsed rows read back.
     """
-    checked = checked_messages(messages, fields, spark_types)
+    checked = checked_messages(messages, fields, spark_types, keep)
     good = F.col("reason").isNull()
     staged = checked.select(
-        "delivery_id", "job_id",
+        "delivery_id", "job_id", *keep,
         *[F.when(good, F.col(n)).alias(n) for n in fields],
         F.when(~good, F.col("body")).alias("body"), "reason",
         F.when(good, "parsed").otherwise("quarantine").alias("outcome"))
     return (write_parts(staged, out_dir, "outcome", ["parsed", "quarantine"])
-            .where("outcome = 'parsed'").select("delivery_id", "job_id", *fields))
+            .where("outcome = 'parsed'").select("delivery_id", "job_id", *keep, *fields))
 
 
 def _parse_and_quarantine(spark: SparkSession, base: str, collection: str, fields, types,
                           name: str) -> DataFrame:
-    return parse_and_quarantine(_messages_of(spark, base, collection), fields, types,
+    return parse_and_quarantine(collection_messages(spark, base, collection), fields, types,
                                 run_dir(spark, name))
 
 
