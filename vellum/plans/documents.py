@@ -8,10 +8,15 @@ are missing, empty or unparsable become failure records instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vellum.functions.countries import country_aliases
 from vellum.operators import documents as docs
+from vellum.operators.extract import (ExtractionError, TransformationRegistry, non_string_inputs,
+                                      parse_attributes, to_messages, transformed_columns, validate_flat)
 from vellum.operators.files import (DOCUMENT_MIME_TYPES, assign_batches, box_manifest,
                                     drive_manifest, dropbox_manifest)
 from vellum.operators.folders import files_below, resolve_paths
@@ -28,6 +33,16 @@ CHUNK_COLUMNS = ["job_id", "fileId", "fileName", "filePath", "fileType", "fileSi
 CHUNK_MESSAGE_KEYS = ["fileName", "filePath", "fileType", "fileSize", "fileContent",
                       "chunkNumber"]
 
+CHUNK_MESSAGE_SCHEMA = ("fileName string, filePath string, fileType string, fileSize long, "
+                        "fileContent string, chunkNumber int")
+
+# The attributes of a chunk message when a job asks for names and sizes only.
+FILE_ATTRIBUTES = [
+    {"name": "chunkNumber"},
+    {"name": "fileName", "transformations": [{"function": "Trim"}, {"function": "UpperCase"}]},
+    {"name": "filePath"},
+    {"name": "fileSize"},
+]
 
 _DOCUMENT_EXTENSIONS_SQL = ("('doc', 'docx', 'xls', 'xlsx', 'ppt', 'pptx', 'odt', 'ods', 'odp', "
                             "'txt', 'rtf', 'pdf')")
@@ -230,9 +245,11 @@ def _manifest(spark: SparkSession, base: str, entries: DataFrame, source_type: s
 
 
 def document_extraction(spark: SparkSession, base: str, source_type: str | list[str],
-                        out_dir: str | None = None) -> DataFrame:
+                        out_dir: str | None = None, message: Column | None = None) -> DataFrame:
     """Run every document job of one or more stores; returns the published chunk records.
 
+    ``message`` is what to publish for a chunk, by default all of its fields.
+
     Writes chunk records and messages per job (``<out_dir>/messages``), one
     failure row per file that could not be fetched or parsed, and per-task
     and per-job status rows. Several stores run as one pass: their manifests
@@ -272,16 +289,31 @@ def document_extraction(spark: SparkSession, base: str, source_type: str | list[
     written = spark.read.parquet(f"{out_dir}/chunks")
 
     job_ids = [r["job_id"] for r in jobs.select("job_id").collect()]
-    publish_messages(spark, chunk_messages(written), f"{out_dir}/messages", job_ids)
+    publish_messages(spark, chunk_messages(written, message), f"{out_dir}/messages", job_ids)
     _write_task_status(written, spark.read.parquet(f"{out_dir}/failures"), texts,
                        f"{out_dir}/tasks", f"{out_dir}/jobs", jobs)
     return written.select(*CHUNK_COLUMNS)
 
 
-def chunk_messages(chunks: DataFrame) -> DataFrame:
-    """One JSON chunk record per chunk, keys in the service's order."""
-    return chunks.select("job_id", F.to_json(F.struct(*[F.col(k) for k in CHUNK_MESSAGE_KEYS]))
-                         .alias("message"))
+def chunk_messages(chunks: DataFrame, message: Column | None = None) -> DataFrame:
+    """One JSON chunk record per chunk, keys in the service's order unless ``message`` is given."""
+    if message is None:
+        message = to_messages([F.col(k) for k in CHUNK_MESSAGE_KEYS])
+    return chunks.select("job_id", message.alias("message"))
+
+
+def attribute_message(spark: SparkSession, attributes: Sequence[dict] | str,
+                      registry: TransformationRegistry | None = None) -> Column:
+    """The message of a chunk with the listed attributes, in order and transformed.
+
+    An invalid list raises ``ExtractionError``, before any file is read.
+    """
+    registry = registry or TransformationRegistry(country_aliases(spark))
+    chunk, wanted = spark.createDataFrame([], CHUNK_MESSAGE_SCHEMA), parse_attributes(attributes)
+    validate_flat(chunk.schema, wanted, registry)
+    if non_string_inputs(chunk, wanted, registry):
+        raise ExtractionError("transformationFailed", "a string function on a number")
+    return to_messages(transformed_columns(chunk, wanted, registry))
 
 
 def _write_task_status(chunks: DataFrame, failures: DataFrame, files: DataFrame,
@@ -289,23 +321,28 @@ def _write_task_status(chunks: DataFrame, failures: DataFrame, files: DataFrame,
     """Per task: files, chunks and failures; per job: state from its tasks.
 
     ``files`` holds one row per planned file (the staged texts), so the
-    plan is not computed again.
+    plan is not computed again. A task starts with its first file's text and
+    ends with its last; a job succeeds once all of its planned tasks ended.
     """
-    now = F.current_timestamp()
-    tasks = files.groupBy("job_id", "batch").agg(F.count(F.lit(1)).alias("files"))
+    tasks = files.groupBy("job_id", "batch").agg(
+        F.count(F.lit(1)).alias("files"), F.max("job_batches").alias("job_batches"),
+        F.timestamp_seconds(F.min("started")).alias("time_started"),
+        F.timestamp_seconds(F.max("finished")).alias("time_completed"))
     made = chunks.groupBy("job_id", "batch").agg(F.count(F.lit(1)).alias("objects_extracted"))
     bad = failures.groupBy("job_id", "batch").agg(F.count(F.lit(1)).alias("failed_files"))
     status = (tasks.join(made, ["job_id", "batch"], "left").join(bad, ["job_id", "batch"], "left")
-              .select("job_id", "batch", "files",
+              .select("job_id", "batch", "job_batches", "files",
                       F.coalesce("objects_extracted", F.lit(0)).alias("objects_extracted"),
                       F.coalesce("failed_files", F.lit(0)).alias("failed_files"),
-                      now.alias("time_started"), now.alias("time_completed")))
+                      "time_started", "time_completed"))
     status.write.mode("errorifexists").parquet(task_path)
-    per_job = files.sparkSession.read.parquet(task_path).groupBy("job_id").agg(F.sum("objects_extracted").alias("objects_extracted"),
-                                           F.sum("failed_files").alias("failed_files"),
-                                           F.count(F.lit(1)).alias("tasks"))
+    per_job = files.sparkSession.read.parquet(task_path).groupBy("job_id").agg(
+        F.sum("objects_extracted").alias("objects_extracted"),
+        F.sum("failed_files").alias("failed_files"), F.count(F.lit(1)).alias("tasks"),
+        (F.count("time_completed") == F.max("job_batches")).alias("complete"))
     (jobs.select("job_id").join(per_job, "job_id", "left")
-     .select("job_id", F.lit("succeeded").alias("state"),
+     .select("job_id", F.when(F.coalesce("complete", F.lit(True)), "succeeded").otherwise("failed")
+             .alias("state"),
              F.coalesce("objects_extracted", F.lit(0)).alias("objects_extracted"),
              F.coalesce("failed_files", F.lit(0)).alias("failed_files"),
              F.coalesce("tasks", F.lit(0)).alias("tasks"))
@@ -337,6 +374,16 @@ def document_chunk_messages(spark: SparkSession, base: str) -> DataFrame:
     return read_messages(spark, f"{out}/messages")
 
 
+def document_attribute_extraction(spark: SparkSession, base: str,
+                                  attributes: Sequence[dict] | str = FILE_ATTRIBUTES,
+                                  out_dir: str | None = None) -> DataFrame:
+    """All document jobs with messages that hold the listed attributes only."""
+    message = attribute_message(spark, attributes)
+    chunks = document_extraction(spark, base, list(PROVIDERS),
+                                 out_dir or run_dir(spark, "document_attributes"), message)
+    return chunks.select("job_id", "fileId", "chunkNumber", message.alias("message"))
+
+
 def extract_document_text(spark: SparkSession, base: str) -> DataFrame:
     """Text (or an error code) of every fetched file, its format guessed from name and bytes."""
     entries = read_table(spark, base, "file_entries")
