@@ -8,9 +8,11 @@ import os
 from pyspark.sql import functions as F
 
 from vellum.operators import documents as docs
+from vellum.operators.files import dropbox_manifest
 from vellum.plans import status
-from vellum.streaming.documents import stream_document_chunks
+from vellum.streaming.documents import record_failures, stream_document_chunks
 from vellum.streaming.loading import load_queue
+from vellum.streaming.requests import serve_requests
 from vellum.streaming.status import track_task_status
 
 T0 = dt.datetime(2026, 1, 1, 12, 0, 0)
@@ -125,3 +127,44 @@ def test_document_stream_equals_batch_chunks(spark, tmp_path):
     batch = docs.chunk_text(spark.createDataFrame(list(texts.items()), "fileId string, text string"))
     expected = sorted((r["fileId"], r["chunk_number"], r["chunk"]) for r in batch.collect())
     assert got == expected
+
+
+def test_each_arriving_request_runs_once_and_a_bad_one_stops_no_other(spark, tiny, tmp_path):
+    trimmed = '[{"name": "first_name", "transformations": [{"function": "Trim"}]}]'
+    schema = ("job_id string, source_type string, collection string, scope string, sample_size int, "
+              "attributes string")
+    rows = [("all", "relational", "PhoneNumbers", "all", None, '[{"name": "number"}]'),
+            ("misspelt", "relational", "Employes", "all", None, trimmed),
+            ("typed", "relational", "Employees", "all", None,
+             '[{"name": "id", "transformations": [{"function": "Trim"}]}]'),
+            ("all", "relational", "PhoneNumbers", "all", None, '[{"name": "number"}]'),
+            ("some", "relational", "Employees", "sample", 7, trimmed),
+            ("nested", "hierarchical", "Employees", "all", None, '[{"name": "id"}]')]
+    landing, state = str(tmp_path / "requests"), str(tmp_path / "state")
+    for _ in _land(spark, rows, schema, landing, 2):
+        server = serve_requests(spark.readStream.schema(schema).parquet(landing), tiny, state)
+    phones = spark.read.parquet(f"{tiny}/phone_numbers.parquet").count()
+    records = spark.read.parquet(f"{tiny}/employee_records.parquet").count()
+    got = {r["job_id"]: (r["state"], r["error"], r["objects_extracted"]) for r in server.outcomes().collect()}
+    assert got == {"all": ("succeeded", None, phones), "misspelt": ("failed", "unknownCollection", 0),
+                   "typed": ("failed", "transformationFailed", 0), "some": ("succeeded", None, 7),
+                   "nested": ("succeeded", None, records)}
+    sent = {r["job_id"]: r["count"] for r in server.messages().groupBy("job_id").count().collect()}
+    assert sent == {"all": phones, "some": 7, "nested": records}
+
+
+def test_listed_files_without_text_are_recorded_once(spark, tiny, tmp_path):
+    entries = spark.read.parquet(f"{tiny}/file_entries.parquet")
+    landing, state = str(tmp_path / "listing"), str(tmp_path / "state")
+    for part in entries.randomSplit([0.5, 0.5], seed=3) + [entries.limit(50)]:
+        part.coalesce(1).write.mode("append").parquet(landing)
+        recorder = record_failures(spark.readStream.schema(entries.schema).parquet(landing), tiny, state)
+    got = {r["fileId"]: r["reason"] for r in recorder.failures().collect()}
+    assert recorder.failures().count() == len(got) > 0
+    files = dropbox_manifest(entries)
+    blobs = {r["file_id"]: r["size"] for r in spark.read.parquet(f"{tiny}/file_blobs.parquet")
+             .select("file_id", F.length("content").alias("size")).collect()}
+    ids = {r["fileId"] for r in files.select("fileId").collect()}
+    assert {i for i, reason in got.items() if reason == "missing"} == ids - set(blobs)
+    assert {i for i, reason in got.items() if reason == "empty"} == {i for i in ids if blobs.get(i) == 0}
+    assert set(got.values()) <= {"missing", "empty", "unsupported"}

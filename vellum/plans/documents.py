@@ -228,8 +228,9 @@ def fetched_text(spark: SparkSession, base: str, manifest: DataFrame) -> DataFra
     Repeated identical blob rows count once; a file with no blob is
     ``missing`` and one with no bytes ``empty``.
     """
-    blobs = read_table(spark, base, "file_blobs").dropDuplicates(["file_id"])
-    files = _hint(manifest).join(blobs.withColumnRenamed("file_id", "fileId"), "fileId", "left")
+    blobs = read_table(spark, base, "file_blobs").withColumnRenamed("file_id", "fileId")
+    wanted = blobs.join(manifest.select("fileId"), "fileId", "left_semi").dropDuplicates(["fileId"])
+    files = _hint(manifest).join(wanted, "fileId", "left")
     extracted = docs.extract_text(files.select(F.col("fileId").alias("file_id"), "hint",
                                                "content").dropDuplicates(["file_id"]))
     return files.drop("content").join(
