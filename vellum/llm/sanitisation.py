@@ -22,8 +22,6 @@ WORD = r"[\p{L}\p{M}\p{N}]++"
 BETWEEN_WORDS = r"[^\p{L}\p{M}\p{N}]++"
 # Characters on each side of personal data that count as its surroundings.
 CONTEXT = 60
-# Candidate terms are first looked up by hash bucket, in a broadcast set of at most this size.
-TERM_BUCKETS = 1 << 16
 # Numbers that a running sum adds up at once.
 BLOCK = 256
 SPAN = "array<struct<start:int,rank:int,kind:string,end:int,value:string,near:string>>"
@@ -117,11 +115,8 @@ def disclosing_terms(mentions: DataFrame, docs: DataFrame, least: float, support
                 F.regexp_extract_all(F.lower("near"), F.lit(WORD), F.lit(0)))).alias("term"))
              .groupBy("entity", "term").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= support))
     pairs = stored(pairs.join(entities, "entity"), "terms")
-    bucket = F.pmod(F.xxhash64("term"), F.lit(TERM_BUCKETS)).alias("bucket")
     words = docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), BETWEEN_WORDS))).alias("term"))
-    counts = (words.withColumn("bucket", bucket)
-              .join(F.broadcast(pairs.select(bucket).distinct()), "bucket", "left_semi")
-              .groupBy("term").agg(F.count("*").alias("n_term")))
+    counts = words.groupBy("term").agg(F.count("*").alias("n_term"))
     told = F.ln(F.greatest(F.col("n_term") / F.col("n_both"), F.lit(1.0)))
     whole = F.ln(F.greatest(docs.count() / F.col("n_entity"), F.lit(1.0)))
     return (pairs.join(counts, "term")
