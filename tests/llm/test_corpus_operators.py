@@ -255,6 +255,37 @@ def test_masks_survive_any_two_substitutions():
     assert all(any(not {a, b} & place for place in places) for a in range(13) for b in range(a))
 
 
+def test_masks_survive_a_fifth_of_the_words_replaced():
+    def fewest(masks, n):
+        """By length up to ``n``: how many words must be replaced until no mask fits."""
+        states, out = {(): 0}, [0]
+        for _ in range(n):
+            longer = {}
+            for last, cost in states.items():
+                for equal in (False, True):
+                    own = (*last, equal)[-11:]
+                    if not any(len(own) > m[-1] and all(own[i - m[-1] - 1] for i in m) for m in masks):
+                        longer[own] = min(longer.get(own, n), cost + (not equal))
+            states = longer
+            out.append(min(states.values()))
+        return out
+
+    # Longer stretches consist of such ones.
+    long, short = fewest(decontamination.MASKS, 25), fewest(decontamination.SHORT_MASKS, 12)
+    assert all(5 * long[n] > n for n in range(13, 26)) and all(5 * short[n] > n for n in range(5, 13))
+
+
+def test_overlaps_with_words_replaced_at_every_place():
+    for n in range(13, 21):
+        item = prose(n, 300 + n).split()
+        changed = [{a, b} for a in range(n) for b in range(a + 1)] + [set(range(4, n, 5))]
+        texts = [" ".join(["before", *("new" if i in gone else w for i, w in enumerate(item)), "after"])
+                 for gone in changed]
+        passages = decontamination.Passages([1], [" ".join(item)])
+        assert sorted(passages.search(pa.array(texts), 0.8)) == [
+            (row, 0, 1, n, n - len(gone)) for row, gone in enumerate(changed)]
+
+
 def test_benchmark_passages_are_found(spark, docs, nothing):
     item = prose(30, 77).split()
     changed = [*item]

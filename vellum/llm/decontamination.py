@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from vellum.llm.tables import table
 from vellum.llm.text import ALPHANUMERIC, mixed, raw_bytes, runs, slices, span_hashes
 
-# Word positions that each mask reads. Whichever two words of a 13-word stretch
-# are replaced, at least one mask still fits between them.
-MASKS = ((0, 1, 2, 4, 6, 7), (0, 1, 4, 5, 6, 7))
+# Word positions that each mask reads. Whichever fifth of the words is replaced in
+# a stretch of 13 words or more, at least one mask still fits between them.
+MASKS = ((0, 1, 2, 4, 6, 7), (0, 1, 4, 5, 6, 7), (0, 1, 2, 3, 5, 6), (0, 1, 5, 8, 9, 10))
 MIN_WORDS = 13
-# For passages too short for that: five neighbouring words.
-SHORT_MASK = (0, 1, 2, 3, 4)
+# The same for whole passages of 5 to 12 words.
+SHORT_MASKS = ((0, 1, 2, 3), (0, 1, 2, 4), (0, 1, 3, 4), (0, 2, 3, 4))
+SHORTEST = 5
 # Benchmark text searched for in one pass over the documents.
 BLOCK_BYTES = 16 << 20
 
@@ -49,7 +50,7 @@ class Passages:
         self.words = [words[a:b] for a, b in zip(first, first[1:])]
         keys, self.places = defaultdict(list), []
         for item, own in enumerate(self.words):
-            for mask in MASKS if len(own) >= MIN_WORDS else (SHORT_MASK,):
+            for mask in MASKS if len(own) >= MIN_WORDS else SHORT_MASKS if len(own) >= SHORTEST else ():
                 for at, seed in enumerate(seeds(own, mask).tolist()):
                     keys[mask, seed].append((item, at))
         self.keys, self.filters = {}, {}
@@ -61,21 +62,21 @@ class Passages:
             known[np.array(list(own), dtype=np.uint64) >> np.uint64(64 - bits)] = True
             self.keys[mask], self.filters[mask] = own, (known, np.uint64(64 - bits))
 
-    def overlap(self, item: int, words: np.ndarray, shift: int, tolerance: int) -> tuple[int, int, int]:
-        """The best stretch of ``words`` that follows an item's words: start, length, equal words.
+    def overlap(self, item: int, words: np.ndarray, shift: int, similarity: float) -> tuple[int, int, int]:
+        """The longest stretch of ``words`` that follows an item's words: start, length, equal words.
 
-        ``shift`` is where the item's first word falls. Equal words count 1,
-        others -tolerance, so a best stretch has at most one substitution for
-        each ``tolerance`` equal words.
+        ``shift`` is where the item's first word falls. At least the share
+        ``similarity`` of the stretch's words are equal.
         """
         own = self.words[item]
         lo, hi = max(0, shift), min(len(words), shift + len(own))
-        same = words[lo:hi] == own[lo - shift:hi - shift]
-        score = np.concatenate(([0], np.cumsum(np.where(same, 1, -tolerance))))
-        gain = score - np.minimum.accumulate(score)
-        end = int(np.argmax(gain))
-        start = int(np.argmin(score[:end + 1]))
-        return lo + start, end - start, int(same[start:end].sum())
+        equal = np.concatenate(([0], np.cumsum(words[lo:hi] == own[lo - shift:hi - shift])))
+        # A stretch has enough equal words if this surplus is no lower at its end than at its start.
+        surplus = equal - similarity * np.arange(len(equal))
+        starts = np.searchsorted(-np.minimum.accumulate(surplus), -surplus - 1e-9)
+        end = int(np.argmax(np.arange(len(equal)) - starts))
+        start = int(starts[end])
+        return lo + start, end - start, int(equal[end] - equal[start])
 
     def search(self, text: pa.Array, similarity: float) -> Iterator[tuple[int, int, int, int, int]]:
         """(row, item, first word, words, equal words): the longest overlap of each row and item."""
@@ -90,10 +91,9 @@ class Passages:
             for row, hit, seed in zip(rows[whole].tolist(), hits[whole].tolist(), own[hits[whole]].tolist()):
                 for item, at in places.get(seed, ()):
                     found[row, item].add(hit - int(first[row]) - at)
-        tolerance = round(similarity / (1 - similarity)) if similarity < 1 else len(words) + 1
         for (row, item), shifts in found.items():
             own = words[first[row]:first[row + 1]]
-            best = max((self.overlap(item, own, shift, tolerance) for shift in sorted(shifts)),
+            best = max((self.overlap(item, own, shift, similarity) for shift in sorted(shifts)),
                        key=lambda x: (x[1], -x[0]))
             if best[1] >= min(MIN_WORDS, len(self.words[item])):
                 yield row, item, *best
@@ -115,6 +115,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, similarity: float
     Words are compared without case and punctuation. An overlap counts from 13
     words on, or from a whole shorter item, if at least ``similarity`` of its
     words are equal; the longest one of each document row and item is given.
+    None is missed for a ``similarity`` of 0.8 or more.
     Items of fewer than five words are not searched for: they are common
     phrases. Null and empty texts hold nothing. The benchmark is compared in
     blocks of bounded size, each in one pass over ``docs`` without a shuffle.
