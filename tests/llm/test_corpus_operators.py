@@ -331,6 +331,28 @@ def test_licence_notices(spark, docs, nothing):
     assert licences.find_licences(nothing).count() == 0
 
 
+def test_notices_that_wrap(spark):
+    notices = {
+        "mit": """
+ * Permission is hereby granted, free of charge, to any person obtaining a copy
+ * of this software and associated documentation files (the "Software"), to deal
+ * in the Software without restriction""",
+        "bsd": """
+# Redistribution and use in source and binary forms, with or without
+# modification, are permitted provided that the following conditions are met:""",
+        "mpl-2.0": """
+// This Source Code Form is subject to the terms of the Mozilla Public
+// License, v. 2.0. If a copy of the MPL was not distributed with this file""",
+        "apache-2.0": "Licensed under the Apache\nLicense, Version 2.0",
+        "cc-by-4.0,cc-by-sa-4.0": "Licensed under CC\nBY 4.0\n" + prose(30, 1) + "\nLicensed under\nCC BY-SA 4.0",
+        "": "Permission is hereby granted, free of charge,\n" + prose(30, 2) + "\nto any person obtaining a copy",
+    }
+    rows = [(i, f"{prose(20, i)}\n{text}\n{prose(20, 50 + i)}") for i, text in enumerate(notices.values())]
+    got = licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    found = {r["doc_id"]: set(r["labels"].split(",")) - set(r["base_labels"].split(",")) for r in got}
+    assert found == {i: set(labels.split(",")) - {""} for i, labels in enumerate(notices)}
+
+
 def test_notice_search_equals_comparing_all_sets():
     rng, index_of = random.Random(5), {t: [] for t in licences.TEMPLATES}
     vocabulary = sorted({w for t in index_of for w in licences._hashes(t)}) + list(range(20))

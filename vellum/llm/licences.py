@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -73,7 +74,7 @@ class NoticeIndex:
         def order(words: Iterable[int]) -> list[int]:
             return sorted(set(words), key=lambda w: (counts.get(w, 0), w))
 
-        self.order, self.prefixes = order, {}
+        self.order, self.prefixes, self.containment = order, {}, containment
         for template, label in templates.items():
             words = order(_hashes(template))
             need = math.ceil(containment * len(words) - 1e-9)
@@ -81,12 +82,19 @@ class NoticeIndex:
             for place, word in enumerate(words[:len(words) - need + 1]):
                 self.prefixes.setdefault(word, []).append((place, words, need, label))
         self.rare = np.array(sorted(self.prefixes), dtype=np.uint64)
+        self.lengths = {frozenset(_hashes(t)): len(_hashes(t)) for t in templates}
+        self.reach = math.ceil(max(self.lengths.values(), default=0) / containment)
 
     def search(self, block: list[int]) -> list[tuple[float, str]]:
         """(containment, label) of each template that the block's words contain well enough.
 
         A template whose words all belong to another one found is left out.
         """
+        found = self.matches(block)
+        return [(share, label) for share, label, own in found if not any(own < other for *_, other in found)]
+
+    def matches(self, block: list[int]) -> list[tuple[float, str, frozenset[int]]]:
+        """(containment, label, words) of each template that the block's words contain well enough."""
         words = self.order(block)
         seen, found = set(), []
         for place, word in enumerate(words):
@@ -99,8 +107,52 @@ class NoticeIndex:
                     continue
                 shared = len(set(words).intersection(template))
                 if shared >= need:
-                    found.append((shared / len(template), label, set(template)))
-        return [(share, label) for share, label, own in found if not any(own < other for *_, other in found)]
+                    found.append((shared / len(template), label, frozenset(template)))
+        return found
+
+    def around(self, words: list[int], at: int) -> Iterator[tuple[int, int, float, str, frozenset[int]]]:
+        """(start, end, containment, label, words) of templates in windows that hold the word ``at``.
+
+        ``at`` is the place of a prefix word. A window is as long as the
+        template and as many foreign words as the containment lets be missing.
+        """
+        for _, template, need, label in self.prefixes[words[at]]:
+            own = frozenset(template)
+            reach = math.ceil(self.lengths[own] / self.containment - 1e-9)
+            lo, hi = max(0, at - reach + 1), min(len(words), at + reach)
+            if len(own.intersection(words[lo:hi])) < need:
+                continue
+            held, start, best = Counter(), lo, None
+            for end in range(lo, hi):
+                held[words[end]] += 1
+                # Words that add nothing leave the window early, so that it ends up tight.
+                while end - start >= reach or words[start] not in own or held[words[start]] > 1:
+                    held[words[start]] -= 1
+                    start += 1
+                    if start > end:
+                        break
+                if start <= at <= end:
+                    shared = sum(held[w] > 0 for w in own)
+                    if shared >= need:
+                        best = max(best or (0,), (shared, start - end, start))
+            if best:
+                shared, size, start = best
+                yield start, start - size + 1, shared / len(own), label, own
+
+
+def outermost(matches: Iterable[tuple[int, int, float, str, frozenset[int]]]) -> Iterator[tuple[float, str]]:
+    """(containment, label) of the matches without those whose template is part of another's at their place."""
+    places: dict[frozenset[int], list[tuple[int, int, float, str]]] = {}
+    for start, end, share, label, own in sorted(matches, key=lambda m: m[:4]):
+        places.setdefault(own, []).append((start, end, share, label))
+    for own, at in places.items():
+        # Ends rise with starts but for lines, so the furthest end so far is kept.
+        wider = [(np.array([p[0] for p in other]), np.maximum.accumulate([p[1] for p in other]))
+                 for words, other in places.items() if own < words]
+        for start, end, share, label in at:
+            before = [(ends, int(np.searchsorted(starts, end))) for starts, ends in wider]
+            if not any(n and ends[n - 1] > start for ends, n in before):
+                yield share, label
 
 
 def find_licences(docs: DataFrame, containment: float = 0.9, templates: dict[str, str] = TEMPLATES) -> DataFrame:
@@ -109,9 +161,12 @@ def find_licences(docs: DataFrame, containment: float = 0.9, templates: dict[str
     Words are letters and digits with A-Z in lower case. Columns: doc_id,
     n_words, n_base (places of the marking phrases), first_word and last_word
     (the first and last such place, null without any), base_labels, labels
-    (also those of all templates of whose words some line holds the share
-    ``containment`` or more), and score: the best containment, 1 for a phrase,
-    0 for nothing. Template words are ranked by their count in all of ``docs``.
+    (also those of all templates of whose words some line, or some passage of
+    about the template's length, holds the share ``containment`` or more), and
+    score: the best containment, 1 for a phrase, 0 for nothing. Passages run
+    across line ends, as notices wrap. A template whose words all belong to
+    another one found at the same place is left out. Template words are ranked
+    by their count in all of ``docs``.
 
     Null and empty texts have no words and no labels. Rows that share a doc_id
     are searched one by one.
@@ -135,15 +190,25 @@ def find_licences(docs: DataFrame, containment: float = 0.9, templates: dict[str
                     base[row].add(label)
                     places.setdefault(row, []).append(place)
                     score[row] = 1.0
-            # Lines with a word of some template's prefix are the candidates.
+            # Lines with a word of some template's prefix are the candidates, and the words around it.
             near = np.minimum(np.searchsorted(index.rare, words), len(index.rare) - 1)
             rare = np.flatnonzero(index.rare[near] == words)
             breaks = np.union1d(np.flatnonzero(data == LINE_END), offsets)
             bounds = np.searchsorted(starts, breaks)
+            found: dict[int, set[tuple[int, int, float, str, frozenset[int]]]] = {}
             for line in np.unique(np.searchsorted(bounds, rare, side="right") - 1).tolist():
                 lo, hi = int(bounds[line]), int(bounds[line + 1])
                 row = int(np.searchsorted(first, lo, side="right")) - 1
-                for share, label in index.search(words[lo:hi].tolist()):
+                for match in index.matches(words[lo:hi].tolist()):
+                    found.setdefault(row, set()).add((lo, hi, *match))
+            of_row = np.searchsorted(first, rare, side="right") - 1
+            for at, row in zip(rare.tolist(), of_row.tolist()):
+                lo = max(int(first[row]), at - index.reach)
+                hi = min(int(first[row + 1]), at + index.reach + 1)
+                for start, end, *match in index.around(words[lo:hi].tolist(), at - lo):
+                    found.setdefault(row, set()).add((lo + start, lo + end, *match))
+            for row, matches in found.items():
+                for share, label in outermost(matches):
                     labels[row].add(label)
                     score[row] = max(score[row], share)
             yield pa.record_batch([
