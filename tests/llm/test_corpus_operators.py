@@ -148,6 +148,14 @@ def test_resampling_keeps_good_documents(spark, nothing):
     assert resampling.resampled(nothing, labels).count() == 0
 
 
+def test_resampling_learns_from_a_few_hundred_labels(spark):
+    rows = [(i, prose(80, i) + (" vile" if i % 25 == 0 else "")) for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1, int(i % 25 == 0)) for i in range(300)], "doc_id long, quality int, toxic int")
+    ids = {r["doc_id"] for r in resampling.resampled(docs, labels).collect()}
+    assert sum(i % 25 == 0 for i in ids) <= 10 and sum(i % 25 != 0 for i in ids) >= 900
+
+
 def test_personal_data_is_found_and_hidden(spark, docs, nothing):
     text = ("é mail a.b@x.example.org, at 10.0.255.1 not 10.0.256.1; card 4111 1111-1111 1111 not 4111111111111112; "
             "call +1 (555) 010-9999 or +1 23. x@y z@w.example")

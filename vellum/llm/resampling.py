@@ -65,12 +65,17 @@ def _lookup(ids: np.ndarray, known: np.ndarray, good: np.ndarray) -> np.ndarray:
     return np.where(known[at] == ids, good[at].astype(int), -1)
 
 
-def log_ratios(docs: DataFrame, known: np.ndarray, good: np.ndarray, certainty: float = 4.0) -> np.ndarray:
+def log_ratios(docs: DataFrame, known: np.ndarray, good: np.ndarray, doubt: float = 1000.0) -> np.ndarray:
     """Log ratio of each bucket's share among target documents to its share among all.
 
     Counts are of documents, summed within each task before they are
-    shuffled. A ratio counts only where the target's count lies more than
-    ``certainty`` standard deviations from what the raw share leads to expect.
+    shuffled. Each ratio is multiplied by the probability that the shares
+    differ at all, given the counts and odds of ``doubt`` to 1 against it, so
+    it shrinks smoothly toward 0 the less the labelled documents tell.
+
+    The first row is for documents that are no targets, the second for targets.
+    Each leaves out the one document that is weighed, so that targets do not
+    look better than others only because the model has seen them.
     """
     width = (1 << BUCKET_BITS) // PIECES
 
@@ -99,28 +104,28 @@ def log_ratios(docs: DataFrame, known: np.ndarray, good: np.ndarray, certainty:
     kind = "piece int, counts binary"
     sums = (docs.select("doc_id", "text").mapInArrow(counted, kind).repartition("piece")
             .mapInArrow(summed, kind).collect())
-    ratios = np.zeros(1 << BUCKET_BITS)
+    ratios = np.zeros((2, 1 << BUCKET_BITS))
     by_piece = {piece: np.frombuffer(counts, dtype=np.int64).astype(float) for piece, counts in sums}
     rows, targets = by_piece.pop(-1, np.zeros(2))
     for piece, counts in by_piece.items() if targets else ():
         raw, target = counts.reshape(2, width)
-        expected = raw * targets / rows
-        sure = np.abs(target - expected) > certainty * np.sqrt(expected + 1)
-        ratios[piece * width:(piece + 1) * width] = np.where(
-            sure, np.log((target + 0.5) / (expected + 0.5)), 0)
+        for own in (0, 1):
+            good_count = np.maximum(target - own, 0)
+            expected = np.maximum(raw - 1, 0) * (targets - own) / max(rows - 1, 1)
+            # How much likelier the count is under its own share than under the raw one (Poisson, logarithmic).
+            # One document more on both sides keeps n-grams of a single document from telling anything.
+            evidence = (good_count + 1) * np.log((good_count + 1) / (expected + 1)) - (good_count - expected)
+            ratios[own, piece * width:(piece + 1) * width] = (
+                np.log((good_count + 0.5) / (expected + 0.5)) / (1 + doubt * np.exp(-evidence)))
     return ratios
 
 
-def _weigher(ratios: np.ndarray, seed: int) -> Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]:
+def _weigher(ratios: np.ndarray, known: np.ndarray, good: np.ndarray, seed: int) -> Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]:
     """A function giving a batch's log weights, and its draw keys: lower keys are drawn first."""
-    kept = np.flatnonzero(ratios)
-    values = ratios[kept]
-
     def weighed(piece: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        table_ = np.zeros(1 << BUCKET_BITS)
-        table_[kept] = values
+        target = (_lookup(_ids(piece), known, good) == 1).astype(int)
         rows, buckets = features(piece.column("text"))
-        weight = np.bincount(rows, weights=table_[buckets], minlength=piece.num_rows)
+        weight = np.bincount(rows, weights=ratios[target[rows], buckets], minlength=piece.num_rows)
         draw = mixed(mixed(_ids(piece).view(np.uint64) + np.uint64(seed)) * np.uint64(0x9E3779B97F4A7C15))
         uniform = ((draw >> np.uint64(11)).astype(float) + 0.5) / (1 << 53)
         gumbel = -np.log(-np.log(uniform))
@@ -132,7 +137,7 @@ def _selection(docs: DataFrame, labels: DataFrame, keep_targets: float, seed: in
                max_labelled: int) -> tuple[DataFrame, Callable, int | None]:
     """Every row's weight and key, the function that gives them, and the last key drawn."""
     known, good = _labelled(labels, max_labelled)
-    weigher = _weigher(log_ratios(docs, known, good), seed)
+    weigher = _weigher(log_ratios(docs, known, good), known, good, seed)
 
     def weighed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in slices(batches):
