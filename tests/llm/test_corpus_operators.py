@@ -185,6 +185,15 @@ def test_words_that_disclose_a_person_are_hidden(spark):
     assert spans[0] == ["term", "email"] and spans[10] == []
 
 
+def test_a_name_far_from_the_address_is_hidden(spark):
+    rows = [(i, f"Zorblax {prose(120, i)} from zb@mail.example {prose(8, 50 + i)}") for i in range(6)]
+    rows += [(i, prose(140, i) + " from") for i in range(6, 300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    texts = {r["doc_id"]: r["text"] for r in sanitisation.sanitised(docs).collect()}
+    assert all("Zorblax" not in texts[i] and "from [EMAIL]" in texts[i] for i in range(6))
+    assert all(texts[i] == text for i, text in rows[6:])
+
+
 def test_languages_of_mixed_and_odd_texts(spark, nothing):
     def text(syllables, seed, n=60):
         rng = random.Random(seed)

@@ -20,11 +20,9 @@ PATTERNS = {
 HINTS = {"email": "@", "ip": ".", "card": None, "phone": "+"}
 WORD = r"[\p{L}\p{M}\p{N}]++"
 BETWEEN_WORDS = r"[^\p{L}\p{M}\p{N}]++"
-# Characters on each side of personal data that count as its surroundings.
-CONTEXT = 60
 # Numbers that a running sum adds up at once.
 BLOCK = 256
-SPAN = "array<struct<start:int,rank:int,kind:string,end:int,value:string,near:string>>"
+SPAN = "array<struct<start:int,rank:int,kind:string,end:int,value:string>>"
 
 
 def _valid(kind: str, value: Column) -> Column:
@@ -57,7 +55,7 @@ def _running_sums(lengths: Column) -> Column:
 
 
 def _matches(text: Column, pattern: str) -> Column:
-    """All leftmost, non-overlapping matches: array of (start, end, value, near), in characters.
+    """All leftmost, non-overlapping matches: array of (start, end, value), in characters.
 
     Matches and the text between them follow each other, so running sums of
     their lengths give the places.
@@ -70,9 +68,7 @@ def _matches(text: Column, pattern: str) -> Column:
         lambda before: F.transform(both["values"], lambda value, i: F.struct(
             (before[i] + F.length(both["gaps"][i])).alias("start"),
             (before[i] + F.length(both["gaps"][i]) + F.length(value)).alias("end"),
-            value.alias("value"),
-            F.concat_ws(" ", F.right(both["gaps"][i], F.lit(CONTEXT)),
-                        F.left(both["gaps"][i + 1], F.lit(CONTEXT))).alias("near")))))
+            value.alias("value")))))
 
 
 def _likely(kind: str, text: Column) -> Column:
@@ -82,11 +78,11 @@ def _likely(kind: str, text: Column) -> Column:
 
 
 def personal_spans(text: Column) -> Column:
-    """Personal data in a text: array of (start, rank, kind, end, value, near) in order of start.
+    """Personal data in a text: array of (start, rank, kind, end, value) in order of start.
 
     Kinds are email, ip, card and phone. Places count code points, the end is
     exclusive. Matches that fail their kind's check (numbers up to 255, Luhn,
-    number of digits) are dropped. ``near`` is the text around the match.
+    number of digits) are dropped.
     """
     found = []
     for rank, (kind, pattern) in enumerate(PATTERNS.items()):
@@ -94,28 +90,40 @@ def personal_spans(text: Column) -> Column:
             F.filter(_matches(text, pattern), lambda s: _valid(kind, s["value"])),
             lambda s: F.struct(
                 s["start"].alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"),
-                s["end"].alias("end"), s["value"].alias("value"), s["near"].alias("near")))
+                s["end"].alias("end"), s["value"].alias("value")))
         found.append(F.when(_likely(kind, text), spans).otherwise(F.array().cast(SPAN)))
     return F.array_sort(F.concat(*found))
 
 
+def _words(text: Column) -> Column:
+    """The distinct words of a text in lower case."""
+    return F.array_distinct(F.split(F.lower(text), BETWEEN_WORDS))
+
+
 def disclosing_terms(mentions: DataFrame, docs: DataFrame, least: float, support: int) -> DataFrame:
-    """(entity, term, disclosure): words that tell which personal value stands near them.
+    """(entity, term, disclosure): words that tell which personal value a text holds.
 
-    A term discloses an entity to the degree 1 - ln(n(t)/n(t,e)) / ln(N/n(e)):
+    ``mentions`` has the entities and the text of each row that holds any. A
+    term discloses an entity to the degree 1 - ln(n(t)/n(t,e)) / ln(N/n(e)):
     the share of the entity's information that the term gives away. n(t,e)
-    counts distinct surroundings of the entity that hold the term, so copies
-    of a text are one witness, n(e) all its distinct surroundings, n(t)
+    counts distinct texts that hold both, wherever they stand, so copies of a
+    text are one witness, n(e) all distinct texts with the entity, n(t)
     documents with the term and N all documents. Pairs with fewer than
-    ``support`` surroundings tell nothing.
+    ``support`` texts tell nothing.
     """
-    around = mentions.select("entity", "near").distinct()
-    entities = around.groupBy("entity").agg(F.count("*").alias("n_entity"))
-    pairs = (around.select("entity", F.explode(F.array_distinct(
-                F.regexp_extract_all(F.lower("near"), F.lit(WORD), F.lit(0)))).alias("term"))
+    held = mentions.select(F.xxhash64("text").alias("witness"), F.explode("entities").alias("entity")).distinct()
+    # An entity in fewer texts has no pair in enough of them.
+    entities = stored(held.groupBy("entity").agg(F.count("*").alias("n_entity"))
+                      .where(F.col("n_entity") >= support), "entities")
+    witnesses = (held.join(entities, "entity", "left_semi")
+                 .groupBy("witness").agg(F.collect_list("entity").alias("entities")))
+    texts = mentions.select(F.xxhash64("text").alias("witness"), "text").dropDuplicates(["witness"])
+    pairs = (texts.join(witnesses, "witness")
+             .select("entities", F.explode(_words(F.col("text"))).alias("term")).where("term != ''")
+             .select("term", F.explode("entities").alias("entity"))
              .groupBy("entity", "term").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= support))
     pairs = stored(pairs.join(entities, "entity"), "terms")
-    words = docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), BETWEEN_WORDS))).alias("term"))
+    words = docs.select(F.explode(_words(F.col("text"))).alias("term"))
     counts = words.groupBy("term").agg(F.count("*").alias("n_term"))
     told = F.ln(F.greatest(F.col("n_term") / F.col("n_both"), F.lit(1.0)))
     whole = F.ln(F.greatest(docs.count() / F.col("n_entity"), F.lit(1.0)))
@@ -132,11 +140,17 @@ def _key() -> Column:
 def _found(docs: DataFrame, generalise: float, remove: float, support: int) -> tuple[DataFrame, DataFrame]:
     """Each row's personal spans by key, and the disclosing terms of the rows that have any."""
     text = F.coalesce("text", F.lit(""))
-    spans = stored(docs.select("doc_id", _key().alias("key"), personal_spans(text).alias("spans")), "spans")
-    mentions = spans.select("key", F.explode("spans").alias("s")).select(
-        "key", F.xxhash64("s.kind", "s.value").alias("entity"), "s.near")
+    # Words inside personal values are hidden with them and disclose nothing more.
+    rest = text
+    for kind, pattern in PATTERNS.items():
+        rest = F.when(_likely(kind, rest), _rewritten(
+            rest, pattern, lambda v, kind=kind: F.when(_valid(kind, v), " ").otherwise(v))).otherwise(rest)
+    spans = stored(docs.select("doc_id", "text", _key().alias("key"), personal_spans(text).alias("spans"))
+                   .select("doc_id", "key", "spans", F.when(F.size("spans") > 0, rest).alias("rest")), "spans")
+    mentions = spans.where(F.size("spans") > 0).select("key", F.col("rest").alias("text"), F.transform(
+        "spans", lambda s: F.xxhash64(s["kind"], s["value"])).alias("entities"))
     terms = disclosing_terms(mentions, docs, generalise, support)
-    by_row = (mentions.select("key", "entity").distinct().join(terms, "entity")
+    by_row = (mentions.select("key", F.explode("entities").alias("entity")).distinct().join(terms, "entity")
               .groupBy("key", "term").agg(F.max("disclosure").alias("disclosure"))
               .groupBy("key").agg(F.collect_list("term").alias("terms"),
                                   F.collect_list(F.when(F.col("disclosure") >= remove, F.col("term"))).alias("removed")))
