@@ -250,6 +250,23 @@ def test_repeated_bytes_are_removed(docs, nothing, length):
     assert substrings.remove_repeats(nothing, length).count() == 0
 
 
+def test_fragments_of_a_hot_anchor_are_dealt_out(spark, monkeypatch):
+    footer = "the same short notice under every text"
+    rows = [(i, prose(12, i) + footer + prose(12, i % 50)) for i in range(200)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    expected = rows_of(substrings.remove_repeats(texts, 60), "doc_id", "n_removed", "kept_sha256")
+    compare, most = substrings._kept_windows, []
+
+    def watched(parts, length):
+        most.append(max((r["count"] for r in parts.groupBy("anchor").count().collect()), default=0))
+        return compare(parts, length)
+
+    monkeypatch.setattr(substrings, "_kept_windows", watched)
+    monkeypatch.setattr(substrings, "BLOCK_BYTES", 20 * 2 * 60)
+    assert rows_of(substrings.remove_repeats(texts, 60), "doc_id", "n_removed", "kept_sha256") == expected
+    assert most[0] <= 20 and any(n for _, n, _ in expected)
+
+
 def test_byte_pairs_equal_the_reference_library(docs, nothing):
     path = bpe.rank_path()
     encoder = bpe.Encoder(bpe.read_ranks(path))

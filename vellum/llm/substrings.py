@@ -4,7 +4,8 @@ Every window of ``length`` bytes is represented by the smallest hash among the
 short grams inside it, its anchor. Equal windows have equal anchors, so
 windows only need comparing where an anchor occurs more than once. There,
 the neighbouring windows of one anchor form a fragment of text; fragments of
-one anchor are compared through their Burrows-Wheeler transform.
+one anchor are compared through their Burrows-Wheeler transform. Anchors with
+more fragments than one such comparison holds are dealt out window by window.
 """
 
 from __future__ import annotations
@@ -18,13 +19,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vellum.llm.tables import stored, table
-from vellum.llm.text import raw_bytes, slices, window_hashes
+from vellum.llm.text import raw_bytes, slices, span_hashes, window_hashes
 
 GRAM = 32
 PLACE = (1 << 24) - 1
 SEPARATOR = b"\xff"
 # Fragments whose transform is built together, in bytes; one anchor's are never parted.
 BLOCK_BYTES = 1 << 20
+# Other values for all bytes, for a second hash that is independent of the first.
+OTHER_BYTES = np.random.default_rng(1).permutation(256).astype(np.uint8)
 
 
 def fragments(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -105,10 +108,40 @@ def _fragment_texts(suspects: DataFrame, length: int) -> DataFrame:
             .select("anchor", "fragment", "at.*"))
 
 
-def _wanted(piece: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """The fragments of a batch of suspects whose anchor is repeated somewhere."""
+def _first_windows_of_hot_anchors(suspects: DataFrame, length: int) -> DataFrame:
+    """(key, low, high): like :func:`_kept_windows`, for anchors in too many fragments for one task.
+
+    Windows are dealt by a 128-bit hash of their bytes; each task sends only
+    the first of equal ones.
+    """
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in slices(batches):
+            data, offsets = raw_bytes(piece.column("text"))
+            row, first, end, _ = _wanted(piece, data, offsets, length, "hot")
+            sizes = end - first
+            at = np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+            row = np.repeat(row, sizes)
+            one, two = (span_hashes(d, at, at + length) for d in (data, OTHER_BYTES[data]))
+            ids, place = piece.column("id").to_numpy()[row], at - offsets[row]
+            order = np.lexsort((place, ids, two, one))
+            fresh = np.ones(len(order), dtype=bool)
+            fresh[1:] = (np.diff(one[order]) != 0) | (np.diff(two[order]) != 0)
+            kept = order[fresh]
+            yield pa.record_batch([
+                pa.array(one[kept].view(np.int64)), pa.array(two[kept].view(np.int64)), pa.array(ids[kept]),
+                pa.array(place[kept]), piece.column("key").take(pa.array(row[kept]))],
+                names=["one", "two", "id", "low", "key"])
+
+    return (suspects.where(F.size("hot") > 0).mapInArrow(cut, "one long, two long, id long, low long, key long")
+            .groupBy("one", "two").agg(F.min(F.struct("id", "low", "key")).alias("at"))
+            .select("at.key", "at.low", (F.col("at.low") + 1).alias("high")))
+
+
+def _wanted(piece: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray, length: int,
+            column: str = "anchors") -> tuple[np.ndarray, ...]:
+    """The fragments of a batch of suspects whose anchor is listed in ``column``."""
     row, first, end, anchor = fragments(data, offsets, length)
-    lists = piece.column("anchors")
+    lists = piece.column(column)
     owner = np.repeat(np.arange(piece.num_rows), lists.value_lengths().to_numpy())
     known = mixed_pair(owner, lists.flatten().to_numpy().view(np.uint64))
     wanted = np.isin(mixed_pair(row, anchor), known)
@@ -254,13 +287,16 @@ def remove_repeats(docs: DataFrame, length: int = 100, with_bytes: bool = True)
     Null and empty texts have no bytes. Rows equal in doc_id and text count as
     one document and keep the same bytes; a null doc_id comes before all others.
     """
-    repeated = _anchors(docs, length).groupBy("anchor").count().where("count > 1").select("anchor")
-    lists = (_anchors(docs, length).join(repeated, "anchor", "left_semi")
-             .groupBy("key").agg(F.collect_set("anchor").alias("anchors")))
+    repeated = _anchors(docs, length).groupBy("anchor").count().where("count > 1").select(
+        "anchor", (F.col("count") > BLOCK_BYTES // (2 * length)).alias("is_hot"))
+    lists = (_anchors(docs, length).join(repeated, "anchor").groupBy("key").agg(
+        F.collect_set(F.when(~F.col("is_hot"), F.col("anchor"))).alias("anchors"),
+        F.collect_set(F.when(F.col("is_hot"), F.col("anchor"))).alias("hot")))
     least = F.lit(-(1 << 63)).cast("long")
     suspects = stored(docs.select(_key().alias("key"), F.coalesce("doc_id", least).alias("id"), "text")
                       .join(lists, "key").dropDuplicates(["key"]), "suspects")
     kept = (_kept_windows(_fragment_texts(suspects, length), length)
+            .union(_first_windows_of_hot_anchors(suspects, length))
             .groupBy("key").agg(F.collect_list("low").alias("low"), F.collect_list("high").alias("high")))
 
     def removed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -291,7 +327,8 @@ def remove_repeats(docs: DataFrame, length: int = 100, with_bytes: bool = True)
                                   names=["key", "n_removed", "n_spans", "digest", "rest"])
 
     rest = (suspects.join(kept, "key", "left").select(
-                "key", "text", "anchors", *(F.coalesce(c, F.array().cast("array<long>")).alias(c) for c in ("low", "high")))
+                "key", "text", F.concat("anchors", "hot").alias("anchors"),
+                *(F.coalesce(c, F.array().cast("array<long>")).alias(c) for c in ("low", "high")))
             .mapInArrow(removed, "key long, n_removed long, n_spans long, digest string, rest binary")
             .where("n_removed > 0"))
     zero, text = F.lit(0).cast("long"), F.coalesce("text", F.lit("")).cast("binary")
