@@ -208,7 +208,12 @@ def test_languages_of_mixed_and_odd_texts(spark, nothing):
     got = {r["doc_id"]: r for r in languages.identify(
         spark.createDataFrame([(i, t) for i, t, _ in asked], "doc_id long, text string"), model).collect()}
     assert {i: got[i]["lang_pred"] for i, _, _ in asked[:-1]} == {i: name for i, _, name in asked[:-1]}
-    assert got[13]["spans"] == 2 and 0.4 < got[13]["score"] < 0.7
+    assert len(got[13]["spans"]) == 2 and 0.4 < got[13]["score"] < 0.7
+    parts = [text(kinds["ru"], 5, 40), text(kinds["bb"], 6, 20)]
+    mixed = spark.createDataFrame([(1, f" {parts[0]}  {parts[1]}\n")], "doc_id long, text string")
+    end = 1 + len(parts[0])
+    assert [tuple(s) for s in languages.identify(mixed, model).first()["spans"]] == [
+        (1, end, "ru"), (end + 2, end + 2 + len(parts[1]), "bb")]
     empty = languages.learn(nothing)
     assert languages.identify(nothing, empty).count() == 0
     assert {r["lang_pred"] for r in languages.identify(spark.createDataFrame([(1, "a b")], "doc_id long, text string"),

@@ -141,16 +141,21 @@ def viterbi(scores: np.ndarray, penalty: float) -> np.ndarray:
     return path
 
 
-def label_words(text: pa.Array, model: Model, penalty: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each row, the language of each word with letters, and the number of its letters."""
+def label_words(text: pa.Array, model: Model, penalty: float) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each row, the language of each word with letters, the number of its letters, its start and end.
+
+    Places count the row's characters.
+    """
     feature, starts, ends, letters, script, first = _units(text)
     total = np.zeros((len(feature) + 1, len(model.names)))
     np.cumsum(model.scores[feature], axis=0, out=total[1:])
     scores = total[ends] - total[starts]
     scores[~model.fits[script]] -= 50.0
-    for lo, hi in zip(first, first[1:]):
+    data, offsets = raw_bytes(text)
+    before = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))
+    for lo, hi, begin in zip(first, first[1:], before[offsets]):
         own = np.flatnonzero(letters[lo:hi]) + lo
-        yield (viterbi(scores[own], penalty) if len(own) else own), letters[own]
+        yield (viterbi(scores[own], penalty) if len(own) else own), letters[own], before[starts[own]] - begin, before[ends[own]] - begin
 
 
 def identify(docs: DataFrame, model: Model, penalty: float = 12.0) -> DataFrame:
@@ -159,27 +164,35 @@ def identify(docs: DataFrame, model: Model, penalty: float = 12.0) -> DataFrame:
     Each word's script leaves the languages written in it; Viterbi decoding
     then labels the words, where a change of language costs ``penalty`` nats.
     lang_pred is the language with the most letters, score its share of all
-    letters, spans the number of stretches in one language. Null texts, texts
-    without letters and all texts under an empty model are ``und`` with score 0.
+    letters, spans the stretches in one language: (start, end, lang) in
+    characters, from a first word to the end of a last one. Null texts, texts
+    without letters and all texts under an empty model are ``und`` with score 0
+    and no spans.
     """
+    span_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("lang", pa.string())]))
+
     def labelled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in slices(batches):
             text, found = piece.column("text"), []
-            for i, (path, letters) in enumerate(label_words(text, model, penalty) if model.names else ()):
+            for i, (path, letters, starts, ends) in enumerate(label_words(text, model, penalty) if model.names else ()):
                 # Characters beyond ASCII may be symbols only.
                 if not len(path) or not any(unicodedata.category(c)[0] == "L" for c in text[i].as_py()):
-                    found.append((UNKNOWN, 0.0, 0))
+                    found.append((UNKNOWN, 0.0, []))
                     continue
                 share = np.bincount(path, weights=letters)
-                found.append((model.names[share.argmax()], float(share.max() / share.sum()),
-                              1 + int((path[1:] != path[:-1]).sum())))
-            names, scores, spans = zip(*found or [(UNKNOWN, 0.0, 0)] * piece.num_rows)
+                cuts = np.flatnonzero(path[1:] != path[:-1]) + 1
+                bounds = [0, *cuts.tolist(), len(path)]
+                found.append((model.names[share.argmax()], float(share.max() / share.sum()), [
+                    {"start": int(starts[a]), "end": int(ends[b - 1]), "lang": model.names[path[a]]}
+                    for a, b in zip(bounds, bounds[1:])]))
+            names, scores, spans = zip(*found or [(UNKNOWN, 0.0, [])] * piece.num_rows)
             yield pa.record_batch([piece.column("doc_id"), pa.array(names), pa.array(scores),
-                                   pa.array(spans, pa.int64())], names=["doc_id", "lang_pred", "score", "spans"])
+                                   pa.array(spans, span_type)], names=["doc_id", "lang_pred", "score", "spans"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        labelled, f"doc_id {kind}, lang_pred string, score double, spans long")
+        labelled, f"doc_id {kind}, lang_pred string, score double, "
+                  "spans array<struct<start:long,end:long,lang:string>>")
 
 
 def held_out(doc_id: Column) -> Column:
@@ -192,4 +205,4 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
     docs = table(spark, base, "documents")
     model = learn(docs.where(~held_out(F.col("doc_id"))))
     return identify(docs, model).select("doc_id", held_out(F.col("doc_id")).alias("held_out"),
-                                        "lang_pred", "score", "spans")
+                                        "lang_pred", "score", F.size("spans").cast("long").alias("spans"))
