@@ -2,61 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DecimalType, LongType, StringType
 
 from vellum.session import run_dir
+from vellum.sinks.databases import DATABASES
+from vellum.sinks.jdbc import longest_texts
 from vellum.sources.tables import FOREIGN_KEYS, PRIMARY_KEYS, RELATIONAL_COLLECTIONS, read_table
 
 
-@dataclass(frozen=True)
-class Database:
-    """How one database spells types and names.
-
-    Lengths count the database's own units, of which a character may take
-    ``units``. Text beyond ``text_limit`` takes ``long_text``, which no key can hold.
-    """
-
-    integer: str
-    decimal: str
-    text: str
-    long_text: str
-    units: int
-    text_limit: int
-    key_limit: int
-    quotes: str
-    table_options: str = ""
-
-    def quoted(self, name: str) -> str:
-        return f"{self.quotes[0]}{name}{self.quotes[-1]}"
-
-    def column_type(self, dtype: DataType, longest: int | None, in_key: bool) -> str:
-        if isinstance(dtype, LongType):
-            return self.integer
-        if isinstance(dtype, DateType):
-            return "DATE"
-        if isinstance(dtype, DecimalType):
-            return f"{self.decimal}({dtype.precision},{dtype.scale})"
-        if not isinstance(dtype, StringType):
-            raise TypeError(f"no column type for {dtype.simpleString()}")
-        length = self.units * max(longest or 0, 1)
-        if in_key and length > self.key_limit:
-            raise ValueError(f"text of {longest} characters is too long for a key")
-        return self.long_text if length > self.text_limit else f"{self.text}({length})"
-
-
-# Key limits leave room for a 64-bit number beside the text.
-DATABASES = {
-    "mysql": Database("BIGINT", "DECIMAL", "VARCHAR", "LONGTEXT", 1, 1000, 760, "``",
-                      " CHARACTER SET utf8mb4 COLLATE utf8mb4_bin"),
-    "oracle": Database("NUMBER(19)", "NUMBER", "NVARCHAR2", "NCLOB", 2, 2000, 2000, '""'),
-    "postgresql": Database("BIGINT", "NUMERIC", "VARCHAR", "TEXT", 1, 10_000_000, 650, '""'),
-    "sqlserver": Database("BIGINT", "DECIMAL", "NVARCHAR", "NVARCHAR(MAX)", 2, 4000, 440, "[]"),
-}
-
 # Columns outside the primary keys that always hold a value.
 REQUIRED = {("paychecks", "employee_id")}
 
@@ -65,12 +18,6 @@ DEFINITION_SCHEMA = ("database string, table_name string, column_name string, po
                      "parent_table string")
 
 
-def longest_texts(df: DataFrame) -> dict[str, int | None]:
-    """The most characters of any value of each text column."""
-    texts = [f.name for f in df.schema if isinstance(f.dataType, StringType)]
-    return df.agg(*[F.max(F.length(c)).alias(c) for c in texts]).first().asDict() if texts else {}
-
-
 def table_definitions(tables: dict[str, DataFrame]) -> list[dict]:
     """One definition per database, table and column, with types that hold every value."""
     names = {table: name for name, table in RELATIONAL_COLLECTIONS.items()}
