@@ -392,16 +392,33 @@ def test_notices_that_wrap(spark):
     assert found == {i: set(labels.split(",")) - {""} for i, labels in enumerate(notices)}
 
 
-def test_notice_search_equals_comparing_all_sets():
-    rng, index_of = random.Random(5), {t: [] for t in licences.TEMPLATES}
-    vocabulary = sorted({w for t in index_of for w in licences._hashes(t)}) + list(range(20))
-    index = licences.NoticeIndex(licences.TEMPLATES, {w: rng.randint(0, 9) for w in vocabulary}, 0.6)
-    sets = {t: set(licences._hashes(t)) for t in index_of}
-    for _ in range(200):
-        block = rng.choices(vocabulary, k=25) + rng.sample(sorted(sets[rng.choice(list(sets))]), 4)
-        hits = [t for t, own in sets.items() if len(own & set(block)) >= 0.6 * len(own)]
-        expected = {licences.TEMPLATES[t] for t in hits if not any(sets[t] < sets[o] for o in hits)}
-        assert {label for _, label in index.search(block)} == expected
+def test_notices_equal_comparing_all_word_sets(spark):
+    rng, sets = random.Random(5), {t: set(t.split()) for t in licences.TEMPLATES}
+    vocabulary = sorted(set().union(*sets.values())) + VOCABULARY[:20]
+    texts = [" ".join(rng.choices(vocabulary, k=25) + rng.sample(sorted(own), rng.randint(4, len(own))))
+             for own in rng.choices(list(sets.values()), k=300)]
+    found = licences.find_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 0.6)
+    labels = {r.doc_id: set(r.labels.split(",")) - {"", *licences.PHRASES.values()} for r in found.collect()}
+    for i, text in enumerate(texts):
+        words = set(text.split())
+        share = {t: len(own & words) / len(own) for t, own in sets.items()}
+        hits = [t for t, own in sets.items() if share[t] >= 0.6 and not {
+            w for w in own - words if w.isdigit() or w in {"lesser", "affero", "sa", "nc"}}]
+        assert labels[i] == {licences.TEMPLATES[t] for t in hits if not any(
+            sets[t] < sets[o] and share[o] >= share[t] for o in hits)}
+
+
+@pytest.mark.parametrize("wrap", [" ", "\n"])
+def test_each_gnu_licence_gets_its_own_label(spark, wrap):
+    kinds = {"": ("gpl", ("2", "3")), "Lesser ": ("lgpl", ("2.1", "3")), "Affero ": ("agpl", ("3",))}
+    rows, expected = [], {}
+    for kind, (name, versions) in kinds.items():
+        for version in versions:
+            notice = f"This work is licensed under the GNU {kind}General Public License, version {version}."
+            expected[len(rows)] = {"gpl", f"{name}-{version if '.' in version else version + '.0'}"}
+            rows.append((len(rows), f"{prose(20, len(rows))}\n{notice.replace(' ', wrap)}\n{prose(20, 70)}"))
+    found = licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: set(r.labels.split(",")) for r in found} == expected
 
 
 def test_pipeline_keeps_the_columns_of_documents(spark, odd):

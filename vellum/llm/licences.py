@@ -27,6 +27,7 @@ TEMPLATES = {
     "this source code form is subject to the terms of the mozilla public license v 2 0": "mpl-2.0",
     "licensed under the gnu general public license version 2": "gpl-2.0",
     "licensed under the gnu general public license version 3": "gpl-3.0",
+    "licensed under the gnu lesser general public license version 2 1": "lgpl-2.1",
     "licensed under the gnu lesser general public license version 3": "lgpl-3.0",
     "licensed under the gnu affero general public license version 3": "agpl-3.0",
     "licensed under cc by 4 0": "cc-by-4.0",
@@ -34,6 +35,8 @@ TEMPLATES = {
     "licensed under cc by nc 4 0": "cc-by-nc-4.0",
     "this work is dedicated to the public domain": "public-domain",
 }
+# Words that tell one licence from another, as all numbers do; none of a template's may be missing.
+TELLING = {"lesser", "affero", "sa", "nc"}
 LINE_END = ord("\n")
 
 
@@ -83,16 +86,10 @@ class NoticeIndex:
                 self.prefixes.setdefault(word, []).append((place, words, need, label))
         self.rare = np.array(sorted(self.prefixes), dtype=np.uint64)
         self.lengths = {frozenset(_hashes(t)): len(_hashes(t)) for t in templates}
+        self.telling = {frozenset(_hashes(t)): frozenset(
+            h for w in t.split() if w in TELLING or w.isdigit() for h in _hashes(w)) for t in templates}
         self.reach = math.ceil(max(self.lengths.values(), default=0) / containment)
 
-    def search(self, block: list[int]) -> list[tuple[float, str]]:
-        """(containment, label) of each template that the block's words contain well enough.
-
-        A template whose words all belong to another one found is left out.
-        """
-        found = self.matches(block)
-        return [(share, label) for share, label, own in found if not any(own < other for *_, other in found)]
-
     def matches(self, block: list[int]) -> list[tuple[float, str, frozenset[int]]]:
         """(containment, label, words) of each template that the block's words contain well enough."""
         words = self.order(block)
@@ -105,9 +102,10 @@ class NoticeIndex:
                 # Length, then position: words before the first common one can't be shared.
                 if len(words) < need or min(len(words) - place, len(template) - other) < need:
                     continue
-                shared = len(set(words).intersection(template))
-                if shared >= need:
-                    found.append((shared / len(template), label, frozenset(template)))
+                own = frozenset(template)
+                shared = own.intersection(words)
+                if len(shared) >= need and self.telling[own] <= shared:
+                    found.append((len(shared) / len(own), label, own))
         return found
 
     def around(self, words: list[int], at: int) -> Iterator[tuple[int, int, float, str, frozenset[int]]]:
@@ -133,7 +131,7 @@ class NoticeIndex:
                         break
                 if start <= at <= end:
                     shared = sum(held[w] > 0 for w in own)
-                    if shared >= need:
+                    if shared >= need and all(held[w] > 0 for w in self.telling[own]):
                         best = max(best or (0,), (shared, start - end, start))
             if best:
                 shared, size, start = best
@@ -141,18 +139,24 @@ class NoticeIndex:
 
 
 def outermost(matches: Iterable[tuple[int, int, float, str, frozenset[int]]]) -> Iterator[tuple[float, str]]:
-    """(containment, label) of the matches without those whose template is part of another's at their place."""
+    """(containment, label) of the matches that no wider template covers.
+
+    A template gives way to one that has all its words and more, matches at
+    the same place, and is contained there at least as fully.
+    """
     places: dict[frozenset[int], list[tuple[int, int, float, str]]] = {}
     for start, end, share, label, own in sorted(matches, key=lambda m: m[:4]):
         places.setdefault(own, []).append((start, end, share, label))
     for own, at in places.items():
-        # Ends rise with starts but for lines, so the furthest end so far is kept.
-        wider = [(np.array([p[0] for p in other]), np.maximum.accumulate([p[1] for p in other]))
-                 for words, other in places.items() if own < words]
-        for start, end, share, label in at:
-            before = [(ends, int(np.searchsorted(starts, end))) for starts, ends in wider]
-            if not any(n and ends[n - 1] > start for ends, n in before):
-                yield share, label
+        for least in {share for *_, share, _ in at}:
+            fuller = [[p for p in other if p[2] >= least] for words, other in places.items() if own < words]
+            # Ends rise with starts but for lines, so the furthest end so far is kept.
+            wider = [(np.array([p[0] for p in other]), np.maximum.accumulate([p[1] for p in other]))
+                     for other in fuller if other]
+            for start, end, share, label in at:
+                before = [(ends, int(np.searchsorted(starts, end))) for starts, ends in wider]
+                if share == least and not any(n and ends[n - 1] > start for ends, n in before):
+                    yield share, label
 
 
 def find_licences(docs: DataFrame, containment: float = 0.9, templates: dict[str, str] = TEMPLATES) -> DataFrame:
@@ -164,9 +168,11 @@ def find_licences(docs: DataFrame, containment: float = 0.9, templates: dict[str
     (also those of all templates of whose words some line, or some passage of
     about the template's length, holds the share ``containment`` or more), and
     score: the best containment, 1 for a phrase, 0 for nothing. Passages run
-    across line ends, as notices wrap. A template whose words all belong to
-    another one found at the same place is left out. Template words are ranked
-    by their count in all of ``docs``.
+    across line ends, as notices wrap. Numbers and the words in ``TELLING``
+    must all be there, so that a version or a variant of a licence is never
+    taken for another. A template whose words all belong to another one found
+    at the same place, as fully or more so, is left out. Template words are
+    ranked by their count in all of ``docs``.
 
     Null and empty texts have no words and no labels. Rows that share a doc_id
     are searched one by one.
