@@ -358,6 +358,14 @@ def test_pages_with_nulls_and_repeats(spark):
     assert html.extract_pages(pages.limit(0)).count() == 0
 
 
+def test_places_in_texts_of_many_words(spark):
+    # 40,000 numbers take over three levels of sums; the addresses are made up.
+    text = " ".join(f"{i} ü{i}@mail.example" if i % 1000 == 0 else str(i * 7) for i in range(40_000))
+    found = sanitisation.find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    expected = [(m.start(), m.end()) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
+    assert [(s.start, s.end) for s in found.spans if s.kind == "email"] == expected
+
+
 def test_licence_notices(spark, docs, nothing):
     rows = [(1, "Intro\nLicensed under the Apache License, Version 2.0.\nend"), (2, "All  rights, reserved. CC-BY"), (3, None),
             (4, "the apache said version"), (5, "general public\x00license"), (5, "rights all reserved")]

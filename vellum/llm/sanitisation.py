@@ -20,8 +20,8 @@ PATTERNS = {
 HINTS = {"email": "@", "ip": ".", "card": None, "phone": "+"}
 WORD = r"[\p{L}\p{M}\p{N}]++"
 BETWEEN_WORDS = r"[^\p{L}\p{M}\p{N}]++"
-# Numbers that a running sum adds up at once.
-BLOCK = 256
+# A running sum adds up this many numbers at once, and their sums in the same way, so many times over.
+BLOCK, LEVELS = 32, 3
 SPAN = "array<struct<start:int,rank:int,kind:string,end:int,value:string>>"
 
 
@@ -42,16 +42,23 @@ def _let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _running_sums(lengths: Column) -> Column:
-    """Sum of all numbers before each position, by whole blocks first and then within one."""
-    def total(values: Column) -> Column:
-        return F.aggregate(values, F.lit(0), lambda a, b: a + b)
+def _running_sums(lengths: Column, levels: int = LEVELS) -> Column:
+    """Sum of all numbers before each position: that of the whole blocks before, and then within one.
 
-    blocks = F.transform(F.sequence(F.lit(0), F.floor(F.size(lengths) / BLOCK).cast("int")),
-                         lambda b: total(F.slice(lengths, b * BLOCK + 1, F.lit(BLOCK))))
-    return _let(blocks, lambda sums: F.transform(lengths, lambda _, i: total(
-        F.slice(sums, F.lit(1), F.floor(i / BLOCK).cast("int"))) + total(
-        F.slice(lengths, F.floor(i / BLOCK).cast("int") * BLOCK + 1, i % BLOCK))))
+    The sums of blocks are added up in blocks themselves, so each position
+    costs the same however many there are.
+    """
+    def total(start: Column, n: Column) -> Column:
+        return F.aggregate(F.slice(lengths, start, n), F.lit(0), lambda a, b: a + b)
+
+    if not levels:
+        return F.transform(lengths, lambda _, i: total(F.lit(1), i))
+    block = F.lit(BLOCK)
+    sums = F.transform(F.sequence(F.lit(0), F.floor(F.size(lengths) / block).cast("int")),
+                       lambda b: total(b * block + 1, block))
+    return _let(sums, lambda sums: _let(_running_sums(sums, levels - 1), lambda before: F.transform(
+        lengths, lambda _, i: before[F.floor(i / block).cast("int")]
+        + total(F.floor(i / block).cast("int") * block + 1, i % block))))
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -63,8 +70,8 @@ def _matches(text: Column, pattern: str) -> Column:
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.split(text, pattern, -1)
     return _let(F.struct(values.alias("values"), gaps.alias("gaps")), lambda both: _let(
-        _running_sums(F.zip_with(both["gaps"], both["values"],
-                                 lambda gap, value: F.length(gap) + F.coalesce(F.length(value), F.lit(0)))),
+        _let(F.zip_with(both["gaps"], both["values"],
+                        lambda gap, value: F.length(gap) + F.coalesce(F.length(value), F.lit(0))), lambda n: _running_sums(n)),
         lambda before: F.transform(both["values"], lambda value, i: F.struct(
             (before[i] + F.length(both["gaps"][i])).alias("start"),
             (before[i] + F.length(both["gaps"][i]) + F.length(value)).alias("end"),
