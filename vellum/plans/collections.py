@@ -12,8 +12,9 @@ from pyspark.sql.types import (ArrayType, BinaryType, BooleanType, DataType, Dat
                                ShortType, StringType, StructType, TimestampType)
 
 from vellum.functions.json import json_document
+from vellum.operators.catalog import infer_catalog
 from vellum.operators.extract import parse_attributes, to_messages
-from vellum.operators.nested import flatten, unnest
+from vellum.operators.nested import flatten, nested_messages, unnest
 from vellum.plans.quality import with_one_row
 from vellum.sinks.parts import write_parts
 from vellum.session import run_dir
@@ -251,6 +252,16 @@ def infer_message_catalog(spark: SparkSession, base: str) -> DataFrame:
         F.count(F.lit(1)).alias("messages"))
 
 
+def infer_nested_catalog(spark: SparkSession, base: str) -> DataFrame:
+    """The catalog of the nested employees and of all queued rows, at any depth, from their messages alone."""
+    records = read_table(spark, base, "employee_records")
+    jobs = read_table(spark, base, "extraction_jobs").select("job_id", "collection")
+    queued = read_table(spark, base, "queue_messages").join(jobs, "job_id", "left")
+    return infer_catalog(records.select(F.lit("employee_records").alias("collection"),
+                                        nested_messages(records, []).alias("message")).unionByName(
+        queued.select("collection", F.col("body").alias("message"))))
+
+
 EMPLOYEE_FIELDS = {"id": "integer", "first_name": "string", "last_name": "string",
                    "ssn": "string", "email": "string", "hire_date": "date", "dob": "date",
                    "nationality": "string", "salary": "integer", "commission_pct": "integer",
