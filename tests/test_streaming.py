@@ -66,14 +66,16 @@ def test_task_status_stream_equals_the_batch_job(spark, tmp_path):
     landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
     tracker = None
     for _ in _land(spark, rows, UPDATE_SCHEMA, landing, 4):
-        tracker = track_task_status(spark, landing, spark.read.parquet(landing).schema, jobs,
-                                    state, files_per_batch=1, compact_every=2)
+        arriving = spark.readStream.schema(UPDATE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing)
+        tracker = track_task_status(arriving, jobs, state)
     all_updates = spark.createDataFrame(rows, UPDATE_SCHEMA)
     expected_jobs = status.job_status(jobs, status.job_rollup(status.latest_tasks(all_updates)))
     assert sorted(tracker.job_table().collect()) == sorted(expected_jobs.collect())
     assert sorted(tracker.task_table().collect()) == \
         sorted(status.latest_tasks(all_updates).collect())
-    assert tracker.compactions.latest_version() is not None, "the task table was compacted"
+    before = sorted(tracker.task_table().collect())
+    again = track_task_status(spark.readStream.schema(UPDATE_SCHEMA).parquet(landing), jobs, state)
+    assert sorted(again.task_table().collect()) == before
     states = {r["job_id"]: r["state"] for r in tracker.job_table().collect()}
     assert states == {"big": "running", "small": "running", "failing": "failed", "idle": "waiting"}
 
@@ -96,7 +98,7 @@ def test_queue_load_is_exactly_once_across_restarts(spark, tmp_path):
     landing, target = str(tmp_path / "landing"), str(tmp_path / "target")
     loader = None
     for _ in _land(spark, rows, MESSAGE_SCHEMA, landing, 3):
-        loader = load_queue(spark, landing, spark.read.parquet(landing).schema, jobs, target)
+        loader = load_queue(spark.readStream.schema(MESSAGE_SCHEMA).parquet(landing), jobs, target)
     employees = loader.table("Employees").collect()
     assert sorted(r["id"] for r in employees) == list(range(20))
     assert [tuple(r)[:2] for r in loader.table("PayChecks").select("job_id", "id").collect()] \

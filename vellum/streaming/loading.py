@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from vellum.plans.collections import (EMPLOYEE_FIELDS, EMPLOYEE_TYPES, PAYCHECK_FIELDS,
                                       PAYCHECK_TYPES, checked_messages)
@@ -91,13 +90,13 @@ def distinct_deliveries(stream: DataFrame) -> DataFrame:
             .dropDuplicates(["job_id", "_body_key"]).drop("_body_key"))
 
 
-def load_queue(spark: SparkSession, messages_dir: str, schema: StructType, jobs: DataFrame,
-               target_dir: str, files_per_batch: int = 1) -> QueueLoader:
-    """Drain the message folder as a stream into the target tables; resumes from its checkpoint."""
-    loader = QueueLoader(spark, target_dir, jobs)
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(messages_dir))
-    query = (distinct_deliveries(stream).writeStream.foreachBatch(loader)
+def load_queue(messages: DataFrame, jobs: DataFrame, target_dir: str) -> QueueLoader:
+    """Drain a stream of queued messages into the target tables; resumes from its checkpoint.
+
+    ``messages`` is any streaming DataFrame with the columns of queued messages.
+    """
+    loader = QueueLoader(messages.sparkSession, target_dir, jobs)
+    query = (distinct_deliveries(messages).writeStream.foreachBatch(loader)
              .option("checkpointLocation", f"{target_dir}/_checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()

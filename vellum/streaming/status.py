@@ -1,290 +1,52 @@
 """Task status tracking as a Structured Streaming job.
 
-Status messages are read as a stream and aggregated by task in update mode
-(``max_by`` over the arrival order, plus a delivery count): the state store,
-checkpointed with the stream, keeps each task's latest message, and every
-micro-batch emits only the tasks it changed. Each batch then looks up those
-tasks' previous rows in the task table (a semi-join on the changed ids that
-reads only the hash buckets of task ids holding them) and
-
-- appends the changed tasks to the task table (``tasks/batch_id=<id>``); the
-  current task table is the newest row per task, read from the latest
-  compaction and the batches after it,
-- adds the changes to the per-job aggregates (task counts and object sums),
-  so what a batch costs a job is the number of its tasks that changed, not
-  the size of the job, and
-- recomputes a job's earliest start or latest completion from the job's own
-  tasks only when a change could have moved it the other way.
-
-Outputs are written per batch id with overwrite and recorded in a commit
-log, so a restart from the checkpoint never counts a task twice.
+Status messages are aggregated by task: the latest one in order of arrival, and
+their number. The aggregation's state, which the stream checkpoints anyway, is
+the task table; readers query it through Spark's state data source. A restart
+goes on from the last checkpointed state, so no message counts twice, and a
+micro-batch costs what its own messages cost, however many tasks there are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from vellum.plans.status import TASK_COLUMNS, arrival_order, job_status
-from vellum.streaming.batches import VersionedTables
-
-# Timestamps are compared as microseconds since the epoch.
-TIME_COLUMNS = ("time_started", "time_completed", "received_at")
-
-# Message fields kept per task (task_id is the grouping key).
-FIELDS = ["job_id", "time_started", "time_completed", "offset", "limit", "failed_attempts",
-          "last_failure_message", "objects_extracted", "received_at"]
-
-
-def _to_micros(df: DataFrame) -> DataFrame:
-    return df.select("task_id", *[F.unix_micros(c).alias(c) if c in TIME_COLUMNS else F.col(c)
-                                  for c in FIELDS])
-
-
-def _from_micros(df: DataFrame, columns: list[str]) -> DataFrame:
-    return df.select(*[F.timestamp_micros(c).alias(c) if c in TIME_COLUMNS else F.col(c)
-                       for c in columns])
-
-
-# Task rows are stored in hash buckets of task_id, so looking up a few tasks
-# reads only their buckets (dynamic partition pruning on the bucket column).
-TASK_BUCKETS = 64
-
-
-def task_bucket(task_id: Column) -> Column:
-    return F.pmod(F.xxhash64(task_id), F.lit(TASK_BUCKETS)).cast("int")
 
+from vellum.plans.status import TASK_COLUMNS, arrival_order, job_rollup, job_status
 
-AGGREGATE_SCHEMA = ("job_id string, tasks_reported long, tasks_complete long, tasks_failed long, "
-                    "_objects long, _started long, _completed long")
 
+class TaskStatus:
+    """The task and job tables as of the stream's last finished micro-batch."""
 
-class TaskStatusTracker:
-    """foreachBatch handler keeping the task table and the per-job aggregates."""
-
-    def __init__(self, spark: SparkSession, state_dir: str, jobs: DataFrame,
-                 compact_every: int = 50):
+    def __init__(self, spark: SparkSession, checkpoint: str, jobs: DataFrame):
         self.spark = spark
-        self.tables = VersionedTables(spark, state_dir)
-        self.root = state_dir.rstrip("/")
-        self.jobs = jobs.select("job_id", "tasks_count")
-        # Compacted task tables, each holding the newest row per task up to a batch.
-        self.compactions = VersionedTables(spark, f"{self.root}/tasks_base")
-        self.compact_every = compact_every
-        # Frames cached while one micro-batch is handled, released at its end.
-        self._cached: list[DataFrame] = []
-
-    def _task_versions(self, batches: list[int]) -> DataFrame | None:
-        """Task rows of the newest compaction and of the given batches after it."""
-        base = self.compactions.latest_version()
-        parts = []
-        if base is not None:
-            parts.append(self.compactions.read("tasks", base)
-                         .withColumn("batch_id", F.lit(base).cast("long")))
-        later = [b for b in batches if base is None or b > base]
-        if later:
-            parts.append(self.spark.read.option("basePath", f"{self.root}/tasks").parquet(
-                *[f"{self.root}/tasks/batch_id={b}" for b in later])
-                .withColumn("batch_id", F.col("batch_id").cast("long")))
-        if not parts:
-            return None
-        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-
-    def compact(self) -> None:
-        """Fold every committed task version into one table that later reads start from."""
-        done = self.tables.committed()
-        if not done or self.compactions.latest_version() == done[-1]:
-            return
-        (self._newest(self._task_versions(done))
-         .withColumn("_bucket", task_bucket(F.col("task_id")))
-         .repartition("_bucket")
-         .write.mode("overwrite").partitionBy("_bucket")
-         .parquet(self.compactions.path("tasks", done[-1])))
-        self.compactions.commit(done[-1])
-
-    @staticmethod
-    def _newest(versions: DataFrame) -> DataFrame:
-        cols = TASK_COLUMNS + ["messages"]
-        newest = versions.groupBy("task_id").agg(
-            F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("batch_id")).alias("_t"))
-        return newest.select(*[F.col("_t").getField(c).alias(c) for c in cols])
-
-    def _aggregates(self, version: int | None) -> DataFrame:
-        previous = self.tables.read("jobs", version)
-        return previous if previous is not None else self.spark.createDataFrame(
-            [], AGGREGATE_SCHEMA)
-
-    def __call__(self, changed: DataFrame, batch_id: int) -> None:
-        done = self.tables.committed()
-        if batch_id in done:
-            return
-        previous_version = max((b for b in done if b < batch_id), default=None)
-        self._cached = []
-        changed = self._with_previous(changed, [b for b in done if b < batch_id]).persist()
-        self._cached.append(changed)
-        try:
-            (_from_micros(changed, ["task_id"] + FIELDS + ["messages"])
-             .withColumn("_bucket", task_bucket(F.col("task_id")))
-             .repartition("_bucket")  # one file per bucket and batch
-             .write.mode("overwrite").partitionBy("_bucket")
-             .parquet(f"{self.root}/tasks/batch_id={batch_id}"))
-            previous = self._aggregates(previous_version)
-            deltas = self._deltas(changed, previous).persist()
-            merged = previous.join(deltas, "job_id", "full_outer")
-            zero = F.lit(0).cast("long")
-            merged = merged.select(
-                "job_id",
-                (F.coalesce("tasks_reported", zero) + F.coalesce("_d_reported", zero))
-                .alias("tasks_reported"),
-                (F.coalesce("tasks_complete", zero) + F.coalesce("_d_complete", zero))
-                .alias("tasks_complete"),
-                (F.coalesce("tasks_failed", zero) + F.coalesce("_d_failed", zero))
-                .alias("tasks_failed"),
-                (F.coalesce("_objects", zero) + F.coalesce("_d_objects", zero)).alias("_objects"),
-                F.least("_started", "_n_started").alias("_started"),
-                F.greatest("_completed", "_n_completed").alias("_completed"),
-                F.coalesce("_start_moved", F.lit(False)).alias("_start_moved"),
-                F.coalesce("_end_moved", F.lit(False)).alias("_end_moved"))
-            moved = deltas.where(F.col("_start_moved") | F.col("_end_moved")).select("job_id")
-            if not moved.isEmpty():
-                merged = self._recompute_bounds(merged, moved, done + [batch_id])
-            merged.drop("_start_moved", "_end_moved").write.mode("overwrite").parquet(
-                self.tables.path("jobs", batch_id))
-            deltas.unpersist()
-            self.tables.commit(batch_id)
-        finally:
-            for frame in self._cached:
-                frame.unpersist()
-        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
-            self.compact()
+        self.checkpoint = checkpoint
+        self.jobs = jobs
 
-    def _with_previous(self, latest: DataFrame, batches: list[int]) -> DataFrame:
-        """Changed tasks with their previous row (``old_*`` columns) from the task table."""
-        latest = latest.select("task_id", *[F.col("_t").getField(f).alias(f) for f in FIELDS],
-                               "messages", task_bucket(F.col("task_id")).alias("_bucket"))
-        versions = self._task_versions(batches)
-        if versions is not None:
-            # Only the buckets holding changed tasks are read (at most TASK_BUCKETS ids).
-            latest = latest.persist()
-            self._cached.append(latest)
-            buckets = [r["_bucket"] for r in latest.select("_bucket").distinct().collect()]
-            versions = versions.where(F.col("_bucket").isin(buckets))
-        if versions is None:
-            previous = self.spark.createDataFrame(
-                [], "task_id string, old_job_id string, old_complete int, old_failed int, "
-                    "old_objects long, old_started long, old_completed long")
-        else:
-            keys = latest.select("_bucket", "task_id")
-            rows = self._newest(versions.join(keys, ["_bucket", "task_id"], "left_semi"))
-            previous = rows.select(
-                "task_id", F.col("job_id").alias("old_job_id"),
-                F.col("time_completed").isNotNull().cast("int").alias("old_complete"),
-                (F.col("last_failure_message").isNotNull() & F.col("time_completed").isNull())
-                .cast("int").alias("old_failed"),
-                F.col("objects_extracted").cast("long").alias("old_objects"),
-                F.unix_micros("time_started").alias("old_started"),
-                F.unix_micros("time_completed").alias("old_completed"))
-        joined = latest.drop("_bucket").join(previous.withColumn("old_exists", F.lit(True)),
-                                             "task_id", "left")
-        return joined.withColumn("old_exists", F.coalesce("old_exists", F.lit(False))).fillna(
-            0, subset=["old_complete", "old_failed", "old_objects"])
-
-    @staticmethod
-    def _deltas(changed: DataFrame, previous: DataFrame) -> DataFrame:
-        """Per job: what the changed tasks add and take away, and whether a bound may move.
-
-        A changed task contributes its new state to its new job and the
-        negation of its old state to its old job, so a task whose messages
-        name another job moves between the two.
-        """
-        long = "long"
-        same_job = F.col("old_job_id") == F.col("job_id")
-        keeps_start = same_job & (F.col("time_started") <= F.col("old_started"))
-        keeps_end = same_job & (F.col("time_completed") >= F.col("old_completed"))
-        plus = changed.select(
-            "job_id", F.lit(1).cast(long).alias("_reported"),
-            F.col("time_completed").isNotNull().cast(long).alias("_complete"),
-            (F.col("last_failure_message").isNotNull() & F.col("time_completed").isNull())
-            .cast(long).alias("_failed"),
-            F.col("objects_extracted").cast(long).alias("_objects"),
-            F.col("time_started").alias("_started"), F.col("time_completed").alias("_completed"),
-            F.lit(None).cast(long).alias("_old_started"),
-            F.lit(None).cast(long).alias("_old_completed"))
-        minus = changed.where(F.col("old_exists")).select(
-            F.col("old_job_id").alias("job_id"), F.lit(-1).cast(long).alias("_reported"),
-            (-F.col("old_complete")).cast(long).alias("_complete"),
-            (-F.col("old_failed")).cast(long).alias("_failed"),
-            (-F.col("old_objects")).alias("_objects"),
-            F.lit(None).cast(long).alias("_started"), F.lit(None).cast(long).alias("_completed"),
-            # The old value threatens a bound only if the new state does not keep it.
-            F.when(~F.coalesce(keeps_start, F.lit(False)), F.col("old_started"))
-            .alias("_old_started"),
-            F.when(~F.coalesce(keeps_end, F.lit(False)), F.col("old_completed"))
-            .alias("_old_completed"))
-        bounds = previous.select("job_id", F.col("_started").alias("_p_started"),
-                                 F.col("_completed").alias("_p_completed"))
-        c = plus.unionByName(minus).join(bounds, "job_id", "left")
-        return c.groupBy("job_id").agg(
-            F.sum("_reported").alias("_d_reported"), F.sum("_complete").alias("_d_complete"),
-            F.sum("_failed").alias("_d_failed"), F.sum("_objects").alias("_d_objects"),
-            F.min("_started").alias("_n_started"), F.max("_completed").alias("_n_completed"),
-            F.bool_or(F.coalesce(F.col("_old_started") == F.col("_p_started"), F.lit(False)))
-            .alias("_start_moved"),
-            F.bool_or(F.coalesce(F.col("_old_completed") == F.col("_p_completed"), F.lit(False)))
-            .alias("_end_moved"))
-
-    def _recompute_bounds(self, merged: DataFrame, moved: DataFrame,
-                          batches: list[int]) -> DataFrame:
-        """Exact earliest start and latest completion for the jobs in ``moved``."""
-        versions = self._task_versions(batches)
-        # Tasks that ever reported under these jobs; their newest row decides the job.
-        candidates = versions.join(moved, "job_id", "left_semi").select("task_id").distinct()
-        tasks = self._newest(versions.join(candidates, "task_id", "left_semi")).join(
-            moved, "job_id", "left_semi")
-        exact = tasks.groupBy("job_id").agg(
-            F.min(F.unix_micros("time_started")).alias("_x_started"),
-            F.max(F.unix_micros("time_completed")).alias("_x_completed"))
-        joined = merged.join(exact, "job_id", "left")
-        return joined.select(
-            "job_id", "tasks_reported", "tasks_complete", "tasks_failed", "_objects",
-            F.when(F.col("_start_moved"), F.col("_x_started")).otherwise(F.col("_started"))
-            .alias("_started"),
-            F.when(F.col("_end_moved"), F.col("_x_completed")).otherwise(F.col("_completed"))
-            .alias("_completed"),
-            "_start_moved", "_end_moved")
+    def task_table(self) -> DataFrame:
+        """The latest message of every task, with the number of its deliveries."""
+        state = self.spark.read.format("statestore").load(self.checkpoint)
+        # The state holds what the aggregates need: the message that leads so far, its order, and the count.
+        latest, _, messages = (F.col("value")[name] for name in state.schema["value"].dataType.names)
+        return state.select(F.col("key.task_id").alias("task_id"), latest.alias("latest"), messages.alias("messages")
+                            ).select(*[F.col("task_id") if c == "task_id" else F.col(f"latest.{c}")
+                                       for c in TASK_COLUMNS], "messages")
 
     def job_table(self) -> DataFrame:
-        rollup = self._aggregates(self.tables.latest_version())
-        rollup = rollup.select("job_id", "tasks_reported", "tasks_complete", "tasks_failed",
-                               "_objects", F.timestamp_micros("_started").alias("_started"),
-                               F.timestamp_micros("_completed").alias("_completed"))
-        return job_status(self.jobs, rollup)
-
-    def task_table(self) -> DataFrame:
-        versions = self._task_versions(self.tables.committed())
-        if versions is None:
-            raise ValueError("no status message has been tracked yet")
-        return self._newest(versions)
+        """One state for each job, from the latest message of each of its tasks."""
+        return job_status(self.jobs, job_rollup(self.task_table()))
 
 
-def track_task_status(spark: SparkSession, updates_dir: str, schema: StructType,
-                      jobs: DataFrame, state_dir: str, files_per_batch: int = 1,
-                      compact_every: int = 50) -> TaskStatusTracker:
-    """Drain the status queue folder into the task and job tables; resumes from its checkpoint.
+def track_task_status(updates: DataFrame, jobs: DataFrame, state_dir: str) -> TaskStatus:
+    """Drain a stream of status messages into the task table; resumes from its checkpoint.
 
-    Every ``compact_every`` batches the appended task versions are folded into
-    one table, so reading the task table does not grow with the stream's age.
+    ``updates`` is any streaming DataFrame with the columns of status messages.
     """
-    tracker = TaskStatusTracker(spark, state_dir, jobs, compact_every)
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(updates_dir))
-    messages = _to_micros(stream)
-    latest = messages.groupBy("task_id").agg(
-        F.max_by(F.struct(*[F.col(f) for f in FIELDS]), arrival_order(messages)).alias("_t"),
-        F.count(F.lit(1)).alias("messages"))
-    query = (latest.writeStream.outputMode("update").foreachBatch(tracker)
-             .option("checkpointLocation", f"{state_dir}/_checkpoint")
+    fields = [c for c in TASK_COLUMNS if c != "task_id"]
+    latest = updates.groupBy("task_id").agg(
+        F.max_by(F.struct(*fields), arrival_order(updates)).alias("latest"), F.count(F.lit(1)).alias("messages"))
+    checkpoint = f"{state_dir.rstrip('/')}/_checkpoint"
+    query = (latest.writeStream.outputMode("update").format("noop").option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return tracker
+    return TaskStatus(updates.sparkSession, checkpoint, jobs)
