@@ -9,6 +9,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -351,6 +352,23 @@ def test_page_layout():
     assert html.visible_text(None) == "" and html.visible_text("a < b<i>x") == "a < bx"
 
 
+@pytest.mark.parametrize("page, text", [
+    ('<div data-x="<b>hi</b>">ok</div>', "ok"), ("<p title = 'a > b'>x</p><a href=x?a=\"1>y</a>", "x\n\ny"),
+    ('<img alt="a>b" src=x>shown', "shown"), ("<p class=it's>one</p><p class=it's>two", "one\n\ntwo"),
+    ('<svg><title>no</title><defs/><text x="1">Axis</text><path d="M0"/></svg> end', "Axis end"),
+    ("<math><mi>x</mi><mo>=</mo><annotation>tex</annotation></math>", "x="), ("1 <b", "1 <b"), ("a <i b", "a <i b"),
+])
+def test_quoted_attributes_and_drawings(page, text):
+    assert html.visible_text(page) == text
+
+
+def test_deep_nesting_and_broken_tags_take_linear_time():
+    for page in ("<div>" * 100_000 + "x", "<ul><li>" * 50_000 + "x", "<a " * 100_000 + ">x", '<a b="' * 100_000 + ">x"):
+        start = time.process_time()
+        assert html.visible_text(page).strip("- ").endswith("x")
+        assert time.process_time() - start < 10
+
+
 def test_pages_with_nulls_and_repeats(spark):
     pages = spark.createDataFrame([(1, "<p>x", 0), (1, "<p>x", 0), (2, None, 0), (None, "", 0)],
                                   "page_id long, html string, text int")

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from vellum.llm.tables import table
 from vellum.llm.text import slices
 
+# Quotes delimit a value only after an equals sign; within them, < and > are plain text.
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)
-    | <(?P<end>/?)(?P<name>[a-zA-Z][^\s/<>]*+)(?P<attributes>(?:[^<>"']++|"[^"<]*+"|'[^'<]*+')*+)>
-    | <(?P<end2>/?)(?P<name2>[a-zA-Z][^\s/<>]*+)[^<>]*+>
+    | <(?P<end>/?)(?P<name>[a-zA-Z][^\s/<>]*+)(?P<attributes>(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>
     | <[!?/][^<>]*+>""", re.VERBOSE | re.DOTALL)
 ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
 BLANKS = re.compile(r"[ \t\n\r\f]+")
@@ -24,7 +24,9 @@ BLANKS = re.compile(r"[ \t\n\r\f]+")
 RAW = {"script", "style", "textarea", "title", "iframe", "noembed", "noframes", "xmp"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 UNSEEN = {"script", "style", "title", "head", "template", "noscript", "iframe", "noembed", "noframes",
-          "datalist", "object", "audio", "video", "canvas", "svg", "math"}
+          "datalist", "object", "audio", "video", "canvas", "defs", "desc", "metadata", "annotation", "annotation-xml"}
+# Formulas and drawings, inside which a tag that ends in a slash has no content.
+FOREIGN = {"svg", "math"}
 IN_HEAD = {"html", "head", "base", "link", "meta", "title", "style", "script", "noscript", "template"}
 # Blocks begin a line of their own; the number is the blank lines kept around them.
 BLOCKS = {
@@ -79,7 +81,8 @@ class Flow:
         self.parts = []
         if line or keep:
             self.lines += [""] * (self.gap if self.lines else 0)
-            indent = "".join(self.indents[:-1]) + self.marker if self.marker else "".join(self.indents)
+            outer = len(self.indents) - bool(self.marker)
+            indent = "".join(self.indents[:min(outer, DEEPEST)]) + self.marker
             self.lines.append((indent + line).rstrip(" "))
             self.gap, self.marker = 0, ""
         self.gap = max(self.gap, gap)
@@ -151,6 +154,8 @@ class Page:
             if name == "hr" and not hidden:
                 top.flow.end_line()
             return
+        if attributes.endswith("/") and any(self.count[outer] for outer in FOREIGN):
+            return
         element = Element(name, hidden, top.flow)
         self.open.append(element)
         self.count[name] += 1
@@ -172,7 +177,7 @@ class Page:
             first = named.get("start", "1")
             element.items = int(first) - 1 if name == "ol" and first.isdecimal() else 0
         elif name == "li":
-            owner = next((e for e in reversed(self.open[:-1]) if e.name in LISTS), None)
+            owner = next((e for e in reversed(self.open) if e.name in LISTS), None)
             marker = "- "
             if owner and owner.name == "ol":
                 owner.items = (owner.items or 0) + 1
@@ -254,16 +259,17 @@ def visible_text(html: str | None) -> str:
     Missing end tags are implied as browsers do. Blocks start new lines,
     paragraphs, lists and tables have blank lines around them, list items
     their mark and indent, and table cells stand in columns. Scripts, styles,
-    the head and elements marked as hidden are left out.
+    the head and elements marked as hidden are left out; the text of formulas
+    and drawings is kept. A tag that never ends is text.
     """
     page, at, html = Page(), 0, html or ""
     while match := TAG.search(html, at):
         page.text(html[at:match.start()])
         at = match.end()
-        name = (match["name"] or match["name2"] or "").lower()
+        name = (match["name"] or "").lower()
         if not name:
             continue
-        if match["end"] or match["end2"]:
+        if match["end"]:
             page.end(name)
             continue
         page.start(name, match["attributes"] or "")
