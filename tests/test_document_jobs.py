@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from vellum.operators.extract import ExtractionError
 from vellum.plans import documents
 from vellum.sources.tables import read_table
+from vellum.streaming.requests import serve_document_requests
 
 
 def test_messages_hold_the_listed_attributes(spark, tiny, tmp_path):
@@ -42,3 +43,39 @@ def test_invalid_lists_publish_nothing(spark, tiny, tmp_path, attribute, code):
     with pytest.raises(ExtractionError) as failure:
         documents.document_attribute_extraction(spark, tiny, [attribute], str(tmp_path / "out"))
     assert failure.value.code == code and not (tmp_path / "out").exists()
+
+
+def test_requests_get_their_own_attributes_and_errors(spark, tiny, tmp_path):
+    jobs = read_table(spark, tiny, "extraction_jobs").where(F.col("source_type").isin(*documents.PROVIDERS))
+    # Made-up attribute lists, one for each request in turn.
+    lists = ['[{"name": "fileSize"}, {"name": "fileName", "transformations": [{"function": "UpperCase"}]}]',
+             '[{"name": "chunkNumber"}, {"name": "chunkNumber"}]', '[]', '{"name": "fileName"}', "not JSON", None,
+             '[{"name": "filename"}]', '[{"name": "fileName", "transformations": [{"function": "Shout"}]}]']
+    errors = [None] * 3 + ["invalidDataExtractionSpec"] * 3 + ["unknownColumn", "unknownTransformation"]
+    plan = {r.job_id: r for r in documents.document_job_plan(spark, tiny).collect()}
+    ids = sorted(plan, key=lambda job: -plan[job].files)
+    asked = {job: i % len(lists) for i, job in enumerate(ids)}
+    own = spark.createDataFrame([(job, lists[i]) for job, i in asked.items()], "job_id string, attributes string")
+    stream = str(tmp_path / "requests")
+    jobs.drop("attributes").join(own, "job_id").repartition(2).write.parquet(stream)
+
+    def serve():
+        requests = spark.readStream.schema(spark.read.parquet(stream).schema).option("maxFilesPerTrigger", 1)
+        return serve_document_requests(requests.parquet(stream), tiny, str(tmp_path / "out"))
+
+    server = serve()
+    outcomes = {r.job_id: r for r in server.outcomes().collect()}
+    messages = sorted(server.messages().collect())
+    spark.read.parquet(stream).limit(3).write.mode("append").parquet(stream)
+    again = serve()
+    assert sorted(again.outcomes().collect()) == sorted(outcomes.values()) and sorted(again.messages().collect()) == messages
+    assert {job: r.error for job, r in outcomes.items()} == {job: errors[i] for job, i in asked.items()}
+    for job, r in outcomes.items():
+        texts = [m.message for m in messages if m.job_id == job]
+        assert r.messages == len(texts) and r.state == ("failed" if r.error else "succeeded")
+        assert (r.files, r.tasks) == ((0, 0) if r.error else (plan[job].files, plan[job].tasks))
+        if asked[job] == 0:
+            assert all(list(json.loads(t)) == ["fileSize", "fileName"] for t in texts)
+        if asked[job] == 2:
+            assert set(texts) <= {"{}"}
+    assert sum(r.messages for r in outcomes.values()) > 0

@@ -8,18 +8,20 @@ are missing, empty or unparsable become failure records instead.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vellum.functions.countries import country_aliases
 from vellum.operators import documents as docs
-from vellum.operators.extract import (ExtractionError, TransformationRegistry, non_string_inputs,
+from vellum.operators.extract import (Attribute, ExtractionError, TransformationRegistry, non_string_inputs,
                                       parse_attributes, to_messages, transformed_columns, validate_flat)
 from vellum.operators.files import (DOCUMENT_MIME_TYPES, assign_batches, box_manifest,
                                     drive_manifest, dropbox_manifest)
 from vellum.operators.folders import files_below, resolve_paths
+from vellum.operators.requests import Request, own_messages
 from vellum.session import run_dir
 from vellum.sinks.messages import publish_messages, read_messages
 from vellum.sources.tables import read_table
@@ -36,6 +38,9 @@ CHUNK_MESSAGE_KEYS = ["fileName", "filePath", "fileType", "fileSize", "fileConte
 CHUNK_MESSAGE_SCHEMA = ("fileName string, filePath string, fileType string, fileSize long, "
                         "fileContent string, chunkNumber int")
 
+DOCUMENT_OUTCOME_SCHEMA = ("job_id string, state string, error string, files long, tasks int, "
+                           "files_missing long, messages long")
+
 # The attributes of a chunk message when a job asks for names and sizes only.
 FILE_ATTRIBUTES = [
     {"name": "chunkNumber"},
@@ -183,10 +188,10 @@ def drive_file_manifest(spark: SparkSession, base: str) -> DataFrame:
     return drive_manifest(read_table(spark, base, "file_entries"), folder_paths(spark, base))
 
 
-def all_manifests(spark: SparkSession, base: str) -> DataFrame:
-    entries = read_table(spark, base, "file_entries")
-    return (box_manifest(entries).unionByName(dropbox_manifest(entries))
-            .unionByName(drive_manifest(entries, folder_paths(spark, base))))
+def all_manifests(spark: SparkSession, base: str, source_types: Iterable[str] = PROVIDERS) -> DataFrame:
+    """The manifests of several stores as one, by default of all."""
+    by_store = {"box": box_file_manifest, "dropbox": dropbox_file_manifest, "googledrive": drive_file_manifest}
+    return reduce(DataFrame.unionByName, [by_store[store](spark, base) for store in source_types])
 
 
 def assign_file_batches(spark: SparkSession, base: str) -> DataFrame:
@@ -237,12 +242,37 @@ def fetched_text(spark: SparkSession, base: str, manifest: DataFrame) -> DataFra
         extracted.withColumnRenamed("file_id", "fileId"), "fileId", "left")
 
 
-def _manifest(spark: SparkSession, base: str, entries: DataFrame, source_type: str) -> DataFrame:
-    if source_type == "box":
-        return box_manifest(entries)
-    if source_type == "dropbox":
-        return dropbox_manifest(entries)
-    return drive_manifest(entries, folder_paths(spark, base))
+def extract_chunks(spark: SparkSession, base: str, jobs: DataFrame, out_dir: str,
+                   source_types: Iterable[str] = PROVIDERS,
+                   mode: str = "errorifexists") -> tuple[DataFrame, DataFrame]:
+    """(chunk records, files with their text or error) of document ``jobs``, written below ``out_dir``.
+
+    Files that could not be fetched or parsed go to ``failures``, one row each.
+    The jobs of all stores run as one pass. Only jobs that ask for a sample
+    have their chunks ranked.
+    """
+    manifest = all_manifests(spark, base, source_types).join(jobs.select("job_id", "scope", "sample_size"), "job_id")
+    texts = fetched_text(spark, base, assign_batches(manifest))
+    texts.write.mode(mode).parquet(f"{out_dir}/_texts")
+    texts = spark.read.schema(texts.schema).parquet(f"{out_dir}/_texts")
+
+    failures = texts.where(F.col("error").isNotNull()).select(
+        "job_id", "batch", "fileId", "fileName", F.col("error").alias("reason"))
+    failures.write.mode(mode).parquet(f"{out_dir}/failures")
+
+    def chunked(wanted: Column) -> DataFrame:
+        return docs.chunk_text(texts.where(F.col("error").isNull() & wanted), "text", docs.DEFAULT_CHUNK_BYTES,
+                               keep=["job_id", "batch", "position", "sample_size", "fileId", "fileName",
+                                     "filePath", "fileType", "fileSize"])
+
+    sampled = F.coalesce((F.col("scope") == "sample") & (F.col("sample_size") > 0), F.lit(False))
+    rank = F.row_number().over(Window.partitionBy("job_id", "batch").orderBy("position", "chunk_number"))
+    first = chunked(sampled).withColumn("_rank", rank).where(F.col("_rank") <= F.col("sample_size")).drop("_rank")
+    records = chunked(~sampled).unionByName(first).select(
+        "job_id", "batch", "fileId", "fileName", "filePath", "fileType", "fileSize",
+        F.col("chunk").alias("fileContent"), F.col("chunk_number").alias("chunkNumber"))
+    records.write.mode(mode).parquet(f"{out_dir}/chunks")
+    return spark.read.schema(records.schema).parquet(f"{out_dir}/chunks"), texts
 
 
 def document_extraction(spark: SparkSession, base: str, source_type: str | list[str],
@@ -253,42 +283,12 @@ def document_extraction(spark: SparkSession, base: str, source_type: str | list[
 
     Writes chunk records and messages per job (``<out_dir>/messages``), one
     failure row per file that could not be fetched or parsed, and per-task
-    and per-job status rows. Several stores run as one pass: their manifests
-    are united before fetching, extracting and chunking.
+    and per-job status rows.
     """
     types = [source_type] if isinstance(source_type, str) else list(source_type)
     out_dir = out_dir or run_dir(spark, f"{'_'.join(types)}_documents")
     jobs = read_table(spark, base, "extraction_jobs").where(F.col("source_type").isin(*types))
-    entries = read_table(spark, base, "file_entries")
-    manifests = [_manifest(spark, base, entries, t) for t in types]
-    manifest = manifests[0]
-    for m in manifests[1:]:
-        manifest = manifest.unionByName(m)
-    manifest = manifest.join(jobs.select("job_id", "scope", "sample_size"), "job_id")
-    planned = assign_batches(manifest)
-    texts = fetched_text(spark, base, planned)
-    staged = f"{out_dir}/_texts"
-    texts.write.mode("errorifexists").parquet(staged)
-    texts = spark.read.parquet(staged)
-
-    failures = texts.where(F.col("error").isNotNull()).select(
-        "job_id", "batch", "fileId", "fileName", F.col("error").alias("reason"))
-    failures.write.mode("errorifexists").parquet(f"{out_dir}/failures")
-
-    chunks = docs.chunk_text(texts.where(F.col("error").isNull()), "text",
-                             docs.DEFAULT_CHUNK_BYTES,
-                             keep=["job_id", "batch", "position", "scope", "sample_size",
-                                   "fileId", "fileName", "filePath", "fileType", "fileSize"])
-    sampled = (F.col("scope") == "sample") & (F.coalesce("sample_size", F.lit(0)) > 0)
-    rank = F.row_number().over(Window.partitionBy("job_id", "batch")
-                               .orderBy("position", "chunk_number"))
-    chunks = chunks.withColumn("_rank", rank).where(~sampled | (F.col("_rank") <= F.col("sample_size")))
-    records = chunks.select("job_id", "batch", "fileId", "fileName", "filePath", "fileType",
-                            "fileSize", F.col("chunk").alias("fileContent"),
-                            F.col("chunk_number").alias("chunkNumber"))
-    records.write.mode("errorifexists").parquet(f"{out_dir}/chunks")
-    written = spark.read.parquet(f"{out_dir}/chunks")
-
+    written, texts = extract_chunks(spark, base, jobs, out_dir, types)
     job_ids = [r["job_id"] for r in jobs.select("job_id").collect()]
     publish_messages(spark, chunk_messages(written, message), f"{out_dir}/messages", job_ids)
     _write_task_status(written, spark.read.parquet(f"{out_dir}/failures"), texts,
@@ -303,18 +303,67 @@ def chunk_messages(chunks: DataFrame, message: Column | None = None) -> DataFram
     return chunks.select("job_id", message.alias("message"))
 
 
-def attribute_message(spark: SparkSession, attributes: Sequence[dict] | str,
-                      registry: TransformationRegistry | None = None) -> Column:
-    """The message of a chunk with the listed attributes, in order and transformed.
+def _chunk_attributes(spark: SparkSession, attributes: Sequence[dict] | str,
+                      registry: TransformationRegistry) -> dict[Attribute, Column]:
+    """The values of the listed attributes of a chunk, by attribute in list order.
 
     An invalid list raises ``ExtractionError``, before any file is read.
     """
-    registry = registry or TransformationRegistry(country_aliases(spark))
     chunk, wanted = spark.createDataFrame([], CHUNK_MESSAGE_SCHEMA), parse_attributes(attributes)
     validate_flat(chunk.schema, wanted, registry)
     if non_string_inputs(chunk, wanted, registry):
         raise ExtractionError("transformationFailed", "a string function on a number")
-    return to_messages(transformed_columns(chunk, wanted, registry))
+    return dict(zip(wanted, transformed_columns(chunk, wanted, registry)))
+
+
+def attribute_message(spark: SparkSession, attributes: Sequence[dict] | str,
+                      registry: TransformationRegistry | None = None) -> Column:
+    """The message of a chunk with the listed attributes, in order and transformed.
+
+    An invalid list raises ``ExtractionError``, before any file is read.
+    """
+    registry = registry or TransformationRegistry(country_aliases(spark))
+    return to_messages(_chunk_attributes(spark, attributes, registry).values())
+
+
+def run_document_requests(spark: SparkSession, base: str, requests: DataFrame, out_dir: str,
+                          registry: TransformationRegistry | None = None,
+                          mode: str = "errorifexists") -> DataFrame:
+    """Run document ``requests``, each with its own attribute list; returns one outcome per request.
+
+    All valid requests run as one pass over their files. An invalid one gets
+    its error and an empty output, and never stops the others; files without
+    text are recorded below ``<out_dir>/failures`` and fail no request. Each
+    job's messages go to its own folder below ``<out_dir>/messages``, the
+    outcomes to ``<out_dir>/outcomes``; ``mode`` says what to do if these exist.
+    """
+    registry = registry or TransformationRegistry(country_aliases(spark))
+    values, runnable, errors, stores = {}, [], [], set()
+    for r in requests.select("job_id", "source_type", "attributes").collect():
+        try:
+            if r["attributes"] is None:
+                raise ExtractionError("invalidDataExtractionSpec", "no attribute list")
+            own = _chunk_attributes(spark, r["attributes"], registry)
+            values |= own
+            runnable.append(Request(r["job_id"], tuple(parse_attributes(r["attributes"]))))
+            errors.append((r["job_id"], None))
+            stores.add(r["source_type"])
+        except ExtractionError as err:
+            errors.append((r["job_id"], err.code))
+    errors = spark.createDataFrame(errors, "job_id string, error string")
+    valid = requests.join(errors.where("error is null").select("job_id"), "job_id", "left_semi")
+    chunks, files = extract_chunks(spark, base, valid, out_dir, sorted(stores) or PROVIDERS, mode)
+    counts = publish_messages(spark, own_messages(chunks, values, runnable), f"{out_dir}/messages",
+                              [r["job_id"] for r in errors.collect()], mode)
+    per_job = files.groupBy("job_id").agg(
+        F.count("*").alias("files"), F.max("job_batches").alias("tasks"),
+        F.count_if(F.col("error").isin("missing", "empty")).alias("files_missing"))
+    published = spark.createDataFrame(list(counts.items()), "job_id string, messages long")
+    outcomes = (errors.join(per_job, "job_id", "left").join(published, "job_id", "left").fillna(0)
+                .select("job_id", F.when(F.col("error").isNull(), "succeeded").otherwise("failed").alias("state"),
+                        "error", "files", "tasks", "files_missing", "messages"))
+    outcomes.write.mode(mode).parquet(f"{out_dir}/outcomes")
+    return spark.read.schema(DOCUMENT_OUTCOME_SCHEMA).parquet(f"{out_dir}/outcomes")
 
 
 def _write_task_status(chunks: DataFrame, failures: DataFrame, files: DataFrame,
@@ -405,10 +454,7 @@ def blank_document_report(spark: SparkSession, base: str) -> DataFrame:
     extracted but only whitespace), unsupported (format without text) and
     corrupt (a parse failure).
     """
-    entries = read_table(spark, base, "file_entries")
-    paths = folder_paths(spark, base)
-    manifest = (box_manifest(entries).unionByName(dropbox_manifest(entries))
-                .unionByName(drive_manifest(entries, paths)))
+    manifest = all_manifests(spark, base)
     jobs = read_table(spark, base, "extraction_jobs").where(F.col("source_type").isin(*PROVIDERS))
     texts = fetched_text(spark, base, manifest.join(jobs.select("job_id"), "job_id"))
     blank = F.col("error").isNull() & docs.is_blank(F.col("text"))
