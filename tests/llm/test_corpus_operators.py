@@ -96,10 +96,18 @@ def test_near_duplicates(docs, nothing):
     assert sorted(got) == sorted(expected)
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(r["doc_id"] for r in kept.collect()) == sorted({c for *_, c in expected})
+    assert sorted(r["doc_id"] for r in kept.collect()) == sorted(
+        min(prints[k][0] for k in range(len(prints)) if group[k] == g) for g in set(group))
     assert simhash.near_duplicates(nothing).count() == 0
 
 
+def test_only_the_copy_goes_where_rows_share_an_id(spark):
+    rows = [(1, COPY), (2, COPY), (2, prose(90, 40)), (2, prose(90, 41)), (None, COPY), (None, prose(90, 42)), (3, None)]
+    docs = spark.createDataFrame([(i, t, 0) for i, t in rows], "doc_id long, text string, root int").repartition(3)
+    kept = simhash.drop_near_duplicates(docs)
+    assert rows_of(kept, "doc_id", "text") == sorted([rows[0], *rows[2:4], *rows[5:]], key=repr)
+
+
 def test_more_prints_of_one_key_than_a_chunk_holds(spark, monkeypatch):
     monkeypatch.setattr(simhash, "CHUNK", 16)
     prints = spark.createDataFrame([((1 << 40) + i,) for i in range(200)], "fingerprint long")
@@ -195,6 +203,15 @@ def test_a_name_far_from_the_address_is_hidden(spark):
     assert all(texts[i] == text for i, text in rows[6:])
 
 
+def test_a_name_is_hidden_however_many_copies_its_letters_have(spark):
+    letters = [f"Zorblax wrote from zb@mail.example {prose(12, 50 + i)}" for i in range(6)]
+    rows = [(i, letters[i % 6]) for i in range(60)] + [(i, prose(40, i) + " wrote from") for i in range(60, 360)]
+    texts = {r["doc_id"]: r["text"] for r in sanitisation.sanitised(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all("Zorblax" not in texts[i] and "wrote from [EMAIL]" in texts[i] for i in range(60))
+    assert all(texts[i] == text for i, text in rows[60:])
+
+
 def test_languages_of_mixed_and_odd_texts(spark, nothing):
     def text(syllables, seed, n=60):
         rng = random.Random(seed)
@@ -343,6 +360,22 @@ def test_benchmark_passages_are_found(spark, docs, nothing):
     assert decontamination.find_contamination(nothing, benchmark).count() == 0
 
 
+def test_items_of_every_length_equal_brute_force(spark):
+    rng = random.Random(3)
+    texts = [(i, " ".join(rng.choices("abc", k=rng.randrange(0, 30)))) for i in range(60)]
+    items = [(i, " ".join(rng.choices("abc", k=1 + i % 8))) for i in range(40)] + [(40, "..."), (41, None)]
+
+    def held(text, item):
+        text, item = text.split(), (item or "...").replace(".", "").split()
+        return any(5 * sum(a == b for a, b in zip(item, text[at:])) >= 4 * len(item)
+                   for at in range(len(text) - len(item) + 1)) if item else False
+
+    found = decontamination.find_contamination(spark.createDataFrame(texts, "doc_id long, text string"),
+                                               spark.createDataFrame(items, "item_id long, text string"))
+    assert rows_of(found, "doc_id", "item_id") == sorted(
+        ((i, n) for i, text in texts for n, item in items if held(text, item)), key=repr)
+
+
 def test_page_layout():
     page = """<head><title>no</title></head><p>One <b>two<p>Three<br>four<ul><li>a<li>b<ol><li>c</ol></ul>
       <table><tr><th>Name<th>Age<tr><td>Bartholomew<td>41<tr><td>Ann<td>3</table><div hidden>no</div>

@@ -20,11 +20,15 @@ MASKS = ((0, 1, 2, 4, 6, 7), (0, 1, 4, 5, 6, 7), (0, 1, 2, 3, 5, 6), (0, 1, 5, 8
 MIN_WORDS = 13
 # The same for whole passages of 5 to 12 words.
 SHORT_MASKS = ((0, 1, 2, 3), (0, 1, 2, 4), (0, 1, 3, 4), (0, 2, 3, 4))
-SHORTEST = 5
 # Benchmark text searched for in one pass over the documents.
 BLOCK_BYTES = 16 << 20
 
 
+def masks_of(n_words: int) -> tuple[tuple[int, ...], ...]:
+    """The masks for an item; one of up to four words leaves no room for a replaced one."""
+    return MASKS if n_words >= MIN_WORDS else SHORT_MASKS if n_words > 4 else (tuple(range(n_words)),) * (n_words > 0)
+
+
 def words_of(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words (letters and digits in lower case), and each row's first word."""
     data, offsets = raw_bytes(pc.utf8_lower(text))
@@ -50,7 +54,7 @@ class Passages:
         self.words = [words[a:b] for a, b in zip(first, first[1:])]
         keys, self.places = defaultdict(list), []
         for item, own in enumerate(self.words):
-            for mask in MASKS if len(own) >= MIN_WORDS else SHORT_MASKS if len(own) >= SHORTEST else ():
+            for mask in masks_of(len(own)):
                 for at, seed in enumerate(seeds(own, mask).tolist()):
                     keys[mask, seed].append((item, at))
         self.keys, self.filters = {}, {}
@@ -90,7 +94,9 @@ class Passages:
             whole = hits + mask[-1] < first[rows + 1]
             for row, hit, seed in zip(rows[whole].tolist(), hits[whole].tolist(), own[hits[whole]].tolist()):
                 for item, at in places.get(seed, ()):
-                    found[row, item].add(hit - int(first[row]) - at)
+                    # The first place of a very short item is as good as all others.
+                    if len(self.words[item]) > 4 or (row, item) not in found:
+                        found[row, item].add(hit - int(first[row]) - at)
         for (row, item), shifts in found.items():
             own = words[first[row]:first[row + 1]]
             best = max((self.overlap(item, own, shift, similarity) for shift in sorted(shifts)),
@@ -116,8 +122,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, similarity: float
     words on, or from a whole shorter item, if at least ``similarity`` of its
     words are equal; the longest one of each document row and item is given.
     None is missed for a ``similarity`` of 0.8 or more.
-    Items of fewer than five words are not searched for: they are common
-    phrases. Null and empty texts hold nothing. The benchmark is compared in
+    Items of up to four words must be held as they are; they may be common
+    phrases, so leave those out of ``benchmark`` that prove nothing. Null and
+    empty texts hold nothing, and items without words are found nowhere. The benchmark is compared in
     blocks of bounded size, each in one pass over ``docs`` without a shuffle.
     """
     kinds = [df.schema[c].dataType.simpleString() for df, c in ((docs, "doc_id"), (benchmark, "item_id"))]

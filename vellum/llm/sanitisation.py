@@ -113,22 +113,25 @@ def disclosing_terms(mentions: DataFrame, docs: DataFrame, least: float, support
     ``mentions`` has the entities and the text of each row that holds any. A
     term discloses an entity to the degree 1 - ln(n(t)/n(t,e)) / ln(N/n(e)):
     the share of the entity's information that the term gives away. n(t,e)
-    counts distinct texts that hold both, wherever they stand, so copies of a
-    text are one witness, n(e) all distinct texts with the entity, n(t)
-    documents with the term and N all documents. Pairs with fewer than
-    ``support`` texts tell nothing.
+    counts the documents that hold both, wherever they stand, n(e) and n(t)
+    those with one of them and N all, copies included everywhere. Pairs in
+    fewer than ``support`` distinct texts tell nothing, however often these are
+    copied.
     """
-    held = mentions.select(F.xxhash64("text").alias("witness"), F.explode("entities").alias("entity")).distinct()
+    held = (mentions.select(F.xxhash64("text").alias("witness"),
+                            F.explode(F.array_distinct("entities")).alias("entity"))
+            .groupBy("witness", "entity").agg(F.count("*").alias("copies")))
     # An entity in fewer texts has no pair in enough of them.
-    entities = stored(held.groupBy("entity").agg(F.count("*").alias("n_entity"))
-                      .where(F.col("n_entity") >= support), "entities")
+    entities = stored(held.groupBy("entity").agg(F.count("*").alias("texts"), F.sum("copies").alias("n_entity"))
+                      .where(F.col("texts") >= support).drop("texts"), "entities")
     witnesses = (held.join(entities, "entity", "left_semi")
-                 .groupBy("witness").agg(F.collect_list("entity").alias("entities")))
+                 .groupBy("witness").agg(F.collect_list(F.struct("entity", "copies")).alias("entities")))
     texts = mentions.select(F.xxhash64("text").alias("witness"), "text").dropDuplicates(["witness"])
     pairs = (texts.join(witnesses, "witness")
              .select("entities", F.explode(_words(F.col("text"))).alias("term")).where("term != ''")
-             .select("term", F.explode("entities").alias("entity"))
-             .groupBy("entity", "term").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= support))
+             .select("term", F.inline("entities"))
+             .groupBy("entity", "term").agg(F.count("*").alias("texts"), F.sum("copies").alias("n_both"))
+             .where(F.col("texts") >= support).drop("texts"))
     pairs = stored(pairs.join(entities, "entity"), "terms")
     words = docs.select(F.explode(_words(F.col("text"))).alias("term"))
     counts = words.groupBy("term").agg(F.count("*").alias("n_term"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -44,17 +44,17 @@ def fingerprint(text: bytes | None, shingle_words: int = 3, seed: int = 42) -> i
     return int(np.packbits(2 * ones > n, bitorder="little").view("<i8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """(doc_id, fingerprint) of every row of ``docs``."""
+def fingerprints(docs: DataFrame, shingle_words: int = 3, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep`` and the fingerprint of every row of ``docs``."""
     def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in slices(batches):
             texts = piece.column("text").cast(pa.binary())
-            yield pa.record_batch([piece.column("doc_id"), pa.array(
+            yield pa.record_batch([*map(piece.column, keep), pa.array(
                 [fingerprint(t.as_py(), shingle_words) for t in texts], pa.int64())],
-                names=["doc_id", "fingerprint"])
+                names=[*keep, "fingerprint"])
 
-    schema = StructType([docs.schema["doc_id"], StructField("fingerprint", LongType())])
-    return docs.select("doc_id", "text").mapInArrow(hashed, schema)
+    schema = StructType([*(docs.schema[c] for c in keep), StructField("fingerprint", LongType())])
+    return docs.select(*keep, "text").mapInArrow(hashed, schema)
 
 
 def _keys(max_bits: int) -> list[Column]:
@@ -178,6 +178,19 @@ def _local_links(batches: Iterable[pa.RecordBatch], max_bits: int) -> Iterator[p
     yield linked(cell, prints)
 
 
+def _grouped(docs: DataFrame, shingle_words: int, max_bits: int, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """:func:`fingerprints` with each row's component: a fingerprint that names it, and its smallest doc_id."""
+    prints = stored(fingerprints(docs, shingle_words, keep), "fingerprints")
+    nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
+    cells = _cells(nodes, max_bits).repartition("cell").sortWithinPartitions("cell")
+    links = cells.mapInArrow(lambda batches: _local_links(batches, max_bits), "a long, b long")
+    roots = connected_components(links)
+    members = (nodes.join(roots, nodes["fingerprint"] == roots["node"], "left")
+               .select("fingerprint", "first", F.coalesce("low", "fingerprint").alias("root")))
+    smallest = members.groupBy("root").agg(F.min("first").alias("component_id"))
+    return prints.join(members.join(smallest, "root").select("fingerprint", "root", "component_id"), "fingerprint")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """(doc_id, fingerprint, component_id) of every row of ``docs``.
 
@@ -188,30 +201,24 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
     doc_id each get a result row; a null doc_id is never a component_id unless
     its whole component has none. Other columns of ``docs`` are not read.
     """
-    prints = stored(fingerprints(docs, shingle_words), "fingerprints")
-    nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-    cells = _cells(nodes, max_bits).repartition("cell").sortWithinPartitions("cell")
-    links = cells.mapInArrow(lambda batches: _local_links(batches, max_bits), "a long, b long")
-    roots = connected_components(links)
-    members = (nodes.join(roots, nodes["fingerprint"] == roots["node"], "left")
-               .select("fingerprint", "first", F.coalesce("low", "fingerprint").alias("root")))
-    smallest = members.groupBy("root").agg(F.min("first").alias("component_id"))
-    return prints.join(members.join(smallest, "root").select("fingerprint", "component_id"),
-                       "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return _grouped(docs, shingle_words, max_bits).select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
-    """The rows of ``docs`` without near copies: of each component the smallest doc_id stays.
+    """The rows of ``docs`` without near copies: one row of each component stays.
 
-    Of rows that share a doc_id, the one with the smallest text stays. Rows
-    without a doc_id stay, once for each text.
+    It is the row with the smallest doc_id; rows without one come last. Rows
+    are told apart by id and text, so of rows that share a doc_id only the
+    copies go.
     """
-    found = near_duplicates(docs, shingle_words, max_bits)
-    copies = found.where("doc_id != component_id").select("doc_id").distinct()
-    same = Window.partitionBy("doc_id", F.when(F.col("doc_id").isNull(), F.xxhash64("text")))
-    rank = "_row_of_document"
-    return (docs.join(copies, "doc_id", "left_anti").select(docs.columns)
-            .withColumn(rank, F.row_number().over(same.orderBy("text"))).where(f"{rank} = 1").drop(rank))
+    row = "_id_and_text"
+    named = docs.withColumn(row, F.concat_ws(":", F.col("doc_id").cast("string"), F.hex(F.xxhash64("text"))))
+    kept = (_grouped(named, shingle_words, max_bits, ("doc_id", row)).groupBy("root")
+            .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", row)).alias("least")).select(f"least.{row}"))
+    copy = "_copy_of_row"
+    return (named.join(kept, row, "left_semi")
+            .withColumn(copy, F.row_number().over(Window.partitionBy(row).orderBy("text")))
+            .where(f"{copy} = 1").select(docs.columns))
 
 
 def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
