@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+
+from vellum.functions.types import normalize_type
 from vellum.operators import catalog
 from vellum.plans import collections
+from vellum.sources.tables import stored_schema
 
 MESSAGES = [
     ("a", '{"id": 1, "born": "2020-02-29", "n": 1, "list": [{"x": 1}, {"x": null, "y": true}, null, 3], "m": 1}'),
@@ -36,3 +41,22 @@ def test_nested_employees_are_described_from_their_messages(spark, tiny):
     assert rows["id",].data_type == "integer" and not rows["id",].nullable
     assert rows["pay_checks", "[]", "payment_date"].data_type == "date"
     assert rows["phone_numbers", "[]"].kind == "value" and rows["addresses", "[]"].kind == "object"
+
+
+def test_required_columns_are_not_nullable(spark, tmp_path):
+    item = pa.struct([pa.field("a", pa.int64(), nullable=False), pa.field("b", pa.string())])
+    schema = pa.schema([pa.field("id", pa.int64(), nullable=False), pa.field("name", pa.string()),
+                        pa.field("items", pa.list_(pa.field("element", item)), nullable=False)])
+    pq.write_table(pa.table([[1], ["x"], [[{"a": 1, "b": None}]]], schema=schema), tmp_path / "things.parquet")
+    rows = collections.catalog_rows("things", stored_schema(spark, str(tmp_path), "things"))
+    assert [(path, kind, value, nullable) for _, path, _, kind, value, nullable, _ in rows] == [
+        ("id", "value", "integer", False), ("name", "value", "string", True), ("items", "list", None, False),
+        ("items.a", "value", "integer", False), ("items.b", "value", "string", True)]
+
+
+def test_vendor_types_by_exact_name(spark):
+    expected = {"VARCHAR2": "string", "String": "string", "varchar": None, "BIT": "string", "NUMBER": "integer",
+                "MONEY": "currency", "NUMERIC": "float", "DECIMAL": "decimal", "YEAR": "date", "BOOL": "boolean",
+                "TIME WITH TIME ZONE": "time", "LONGVARBINARY": "binary", "": None, None: None}
+    df = spark.createDataFrame([(n,) for n in expected], "name string")
+    assert {r[0]: r[1] for r in df.select("name", normalize_type("name")).collect()} == expected

@@ -55,3 +55,36 @@ def test_generated_data_passes_the_integrity_report(spark, tiny):
     for row in report.values():
         assert (row["identical_repeats"], row["bad_keys"], row["orphan_rows"],
                 row["self_references"]) == (0, 0, 0, 0)
+
+
+def test_generated_values_have_their_forms_and_shares(spark):
+    i, n = F.col("id"), 20_000
+    rows = spark.range(n).select(
+        S.phone(1, i, "p").alias("phone"), S.street(1, i).alias("street"), S.pick(["a", "b"], 1, i, "x").alias("letter"),
+        S.email(F.lit("Ada"), F.lit("Holt"), 1, i).alias("email"),
+        S.pick_weighted(S.COUNTRY_WEIGHTS, 1, i, "c").alias("country"),
+        S.date_between(1, i, "d", 1990, 1991).alias("day")).collect()
+    phone = re.compile(r"(\+?1-)?[1-9]\d\d-[1-9]\d\d-\d{4}|\([1-9]\d\d\) [1-9]\d\d-\d{4}|[1-9]\d\d-\d{4}")
+    assert all(phone.fullmatch(r.phone) for r in rows)
+    way = f"({'|'.join(S.DIRECTIONS)})"
+    name = rf"({'|'.join(S.STREET_NAMES)}|[12]?\d?(\d(th|st|nd|rd))) ({'|'.join(S.STREET_TYPES)})"
+    street = re.compile(rf"[12]?\d{{1,4}} ({way} {name}|{name} {way})")
+    assert all(street.fullmatch(r.street) for r in rows)
+    email = re.compile(rf"(ada\.holt|aholt|adah|ada[1-9]\d{{0,3}})@({'|'.join(S.EMAIL_DOMAINS)})")
+    assert all(email.fullmatch(r.email) for r in rows) and len({r.email.split("@")[1] for r in rows}) == 4
+    assert abs(sum(r.letter == "a" for r in rows) / n - 0.5) < 0.02
+    for country, weight in S.COUNTRY_WEIGHTS:
+        assert abs(sum(r.country == country for r in rows) / n - weight / 105) < 0.02
+    assert {r.day.year for r in rows} == {1990, 1991} and {r.day.day for r in rows} == set(range(1, 29))
+
+
+def test_nested_and_wide_employees(spark):
+    nested = synth.employees_nested(spark, 500, seed=3).collect()
+    sizes = {c: {len(r[c] or []) for r in nested} for c in ("phone_numbers", "addresses", "pay_checks")}
+    assert sizes == {"phone_numbers": {0, 1, 2, 3}, "addresses": {0, 1, 2}, "pay_checks": set(range(21))}
+    assert all(r[c] is None or len(r[c]) for r in nested for c in sizes)
+    assert all(2000 <= p.amount < 4000 for r in nested for p in r.pay_checks or [])
+    wide = synth.employees_wide(spark, 500, seed=3)
+    assert wide.distinct().count() == 500 and len(wide.columns) == 19
+    people = {r.id: (r.first_name, r.ssn, r.manager_id) for r in wide.collect()}
+    assert people == {r.id: (r.first_name, r.ssn, r.manager_id) for r in nested}

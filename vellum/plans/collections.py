@@ -18,7 +18,7 @@ from vellum.operators.nested import flatten, nested_messages, unnest
 from vellum.plans.quality import with_one_row
 from vellum.sinks.parts import write_parts
 from vellum.session import run_dir
-from vellum.sources.tables import read_table
+from vellum.sources.tables import read_table, stored_schema
 
 UNNESTED_PAY_CHECKS_SQL = """
 SELECT id AS employee_id, CAST(pos AS INTEGER) AS position, pc.payment_date, pc.amount
@@ -183,7 +183,7 @@ def catalog_collections(spark: SparkSession, base: str) -> DataFrame:
     """The attribute catalog of every HR collection, from the stored schemas."""
     rows = []
     for name in CATALOG_COLLECTIONS:
-        rows += catalog_rows(name, read_table(spark, base, name).schema)
+        rows += catalog_rows(name, stored_schema(spark, base, name))
     return spark.createDataFrame(
         rows, "collection string, path string, position int, kind string, data_type string, "
               "nullable boolean, key_role string")

@@ -7,7 +7,10 @@ hierarchical source exposes the nested employee collection as ``Employees``.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # Relational collection names as requests spell them, and their stored tables.
 RELATIONAL_COLLECTIONS = {
@@ -53,6 +56,27 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def stored_schema(spark: SparkSession, base: str, name: str) -> StructType:
+    """A stored collection's schema with the required columns that its first file declares.
+
+    Spark itself takes every column of a Parquet table for nullable.
+    """
+    table = read_table(spark, base, name)
+    files, jvm = table.inputFiles(), spark._jvm
+    if not files:
+        return table.schema
+    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(files[0]))
+    reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(
+        jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(path, spark._jsc.hadoopConfiguration()))
+    try:
+        declared = reader.getFooter().getFileMetaData().getSchema()
+    finally:
+        reader.close()
+    converter = jvm.org.apache.spark.sql.execution.datasources.parquet.ParquetToSparkSchemaConverter(
+        spark._jsparkSession.sessionState().conf())
+    return StructType.fromJson(json.loads(converter.convert(declared).json()))
+
+
 def scan(spark: SparkSession, base: str, collection: str, hierarchical: bool = False) -> DataFrame:
     """Read a collection by its request name; unknown names raise ``unknownCollection``."""
     names = HIERARCHICAL_COLLECTIONS if hierarchical else RELATIONAL_COLLECTIONS
