@@ -46,6 +46,21 @@ def test_ssns_unique_over_a_large_range(spark):
     assert stats["d"] == 200_000 and stats["bad"] == 0
 
 
+def test_ids_beyond_the_numbers_get_their_own_ssns(spark, monkeypatch):
+    sizes = [1, 2, 3, 888_931_097, 888_931_098, 10 ** 12, -5, -2 ** 63, 2 ** 63 - 1]
+    ids = spark.createDataFrame([(i,) for i in sizes], "id long")
+    found = dict(synth.distinct_ssns(ids, 3).collect())
+    assert set(found) == set(sizes) and len(set(found.values())) == len(sizes)
+    assert all(SSN.match(ssn) for ssn in found.values())
+    assert found[2] == spark.range(1).select(S.unique_ssn(F.lit(2), 3)).first()[0]
+    # Numbers are scarce here, so that ids meet again and again.
+    monkeypatch.setattr(S, "SSN_SPACE", 400)
+    many = spark.range(-150, 150)
+    found = dict(synth.distinct_ssns(many, 3).collect())
+    assert len(set(found.values())) == 300
+    assert found == dict(synth.distinct_ssns(many.orderBy(F.desc("id")).repartition(7), 3).collect())
+
+
 def test_generated_data_passes_the_integrity_report(spark, tiny):
     report = {r["table_name"]: r for r in synth.generated_dataset_integrity(spark, tiny).collect()}
     n = spark.read.parquet(f"{tiny}/employees.parquet").select("id").distinct().count()

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vellum.functions import synth as S
@@ -193,7 +193,33 @@ def generate_wide_employees(spark: SparkSession, base: str) -> DataFrame:
                                           "manager_id")
 
 
+def distinct_ssns(ids: DataFrame, seed: int) -> DataFrame:
+    """(id, synthetic_ssn): a valid SSN for each of the distinct ``ids``, whatever their size or sign.
+
+    Ids from 0 to 888,931,097 have numbers of their own. Any other id draws
+    one by its hash; where it is taken, by such an id or a smaller one, it
+    draws again. Few do while most numbers are free. More ids than there are
+    SSNs fail the job.
+    """
+    own = F.col("id").isNull() | F.col("id").between(0, S.SSN_SPACE - 1)
+
+    def drawn(turn: int) -> Column:
+        return F.pmod(S.draw(seed, F.col("id"), f"ssn {turn}"), F.lit(S.SSN_SPACE))
+
+    ids = ids.select("id", F.when(own, F.col("id")).otherwise(drawn(0)).alias("place"), own.alias("settled"))
+    unsettled, turn = not ids.where("not settled").isEmpty(), 0
+    if unsettled and ids.count() > S.SSN_SPACE:
+        raise ValueError("there are more ids than SSNs")
+    first = F.row_number().over(Window.partitionBy("place").orderBy(F.desc("settled"), "id")) == 1
+    while unsettled:
+        path, turn = run_dir(ids.sparkSession, "ssn_places"), turn + 1
+        ids.withColumn("settled", first).write.parquet(path)
+        found = ids.sparkSession.read.parquet(path)
+        unsettled = not found.where("not settled").isEmpty()
+        ids = found.withColumn("place", F.when(F.col("settled"), F.col("place")).otherwise(drawn(turn)))
+    return ids.select("id", S.unique_ssn(F.col("place"), seed).alias("synthetic_ssn"))
+
+
 def assign_synthetic_ssns(spark: SparkSession, base: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """A valid synthetic SSN per distinct employee id, unique and stable for the seed."""
-    ids = read_table(spark, base, "employees").select("id").distinct()
-    return ids.select("id", S.unique_ssn(F.col("id"), seed).alias("synthetic_ssn"))
+    return distinct_ssns(read_table(spark, base, "employees").select("id").distinct(), seed)
