@@ -45,6 +45,12 @@ def test_invalid_lists_publish_nothing(spark, tiny, tmp_path, attribute, code):
     assert failure.value.code == code and not (tmp_path / "out").exists()
 
 
+def test_the_messages_of_a_job_are_written_together(spark, small, tmp_path):
+    documents.document_extraction(spark, small, list(documents.PROVIDERS), str(tmp_path / "out"))
+    files = [len(list(job.glob("part-*"))) for job in (tmp_path / "out/messages").glob("job_id=*")]
+    assert max(files) == 1
+
+
 def test_requests_get_their_own_attributes_and_errors(spark, tiny, tmp_path):
     jobs = read_table(spark, tiny, "extraction_jobs").where(F.col("source_type").isin(*documents.PROVIDERS))
     # Made-up attribute lists, one for each request in turn.
