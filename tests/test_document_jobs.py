@@ -51,6 +51,15 @@ def test_the_messages_of_a_job_are_written_together(spark, small, tmp_path):
     assert max(files) == 1
 
 
+def test_an_attribute_is_resolved_once_for_all_requests(spark, monkeypatch):
+    resolved, resolve = [], documents.transformed_columns
+    monkeypatch.setattr(documents, "transformed_columns", lambda *a: resolved.append(a) or resolve(*a))
+    chunk, values = spark.createDataFrame([], documents.CHUNK_MESSAGE_SCHEMA), {}
+    for _ in range(3):
+        documents._chunk_attributes(chunk, [{"name": "fileSize"}], documents.TransformationRegistry({}), values)
+    assert len(resolved) == len(values) == 1
+
+
 def test_requests_get_their_own_attributes_and_errors(spark, tiny, tmp_path):
     jobs = read_table(spark, tiny, "extraction_jobs").where(F.col("source_type").isin(*documents.PROVIDERS))
     # Made-up attribute lists, one for each request in turn.
