@@ -9,6 +9,7 @@ number, and the queue hears of messages only once their batch is finished.
 
 from __future__ import annotations
 
+import gzip
 import io
 import sys
 import uuid
@@ -95,8 +96,10 @@ class PublishedMessages(Queue):
     """The messages that extraction jobs published below a folder, as (job_id, message).
 
     Every file is a channel, and positions are bytes. A message belongs to the
-    range in which it begins, so that tasks can share a large file. A file
-    must be complete when it gets its name, as those of Spark's writers are.
+    range in which it begins, so that tasks can share a large file; those of a
+    compressed file, which can't be entered midway, belong to its first range.
+    A file must be complete when it gets its name, as those of Spark's writers
+    are.
     """
 
     schema = "job_id string, message string"
@@ -115,6 +118,12 @@ class PublishedMessages(Queue):
     def messages(self, channel: str, start: int, end: int) -> Iterator[tuple]:
         filesystem, base = filesystem_for(self.root)
         job = channel.rsplit("/", 2)[-2].removeprefix("job_id=")
+        if channel.endswith(".gz"):
+            if start == 0:
+                with filesystem.open_input_file(base + channel) as packed, gzip.open(packed) as file:
+                    for line in file:
+                        yield job, line.decode().rstrip("\n")
+            return
         with io.BufferedReader(filesystem.open_input_file(base + channel)) as file:
             # The line that runs into this range belongs to the range before.
             file.seek(max(0, start - 1))
